@@ -113,14 +113,22 @@ def undirected_components(vertices: DataFrame, links: DataFrame, checkpoint_ever
 
 
 def pagerank(
-    vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 500
+    vertices: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-6,
+    max_rounds: int = 500,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank by power iteration over ``vertices.v`` and directed ``links`` ``src -> dst``.
 
     Parallel links add weight; the rank of vertices without out-links is spread
     evenly over all vertices.  Iterates until no rank changes by more than
     ``tolerance`` of its value, which bounds the remaining error by about
-    ``tolerance * damping / (1 - damping)`` relative.
+    ``tolerance * damping / (1 - damping)`` relative.  Each round is one job:
+    the new ranks are cached and measured in the same pass (dangling mass and
+    largest change); every ``checkpoint_every`` rounds they are checkpointed
+    to cut the lineage.
     """
     n = vertices.count()
     if n == 0:
@@ -135,9 +143,10 @@ def pagerank(
         .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         flow = (
             share.join(ranks.select(F.col("v").alias("src"), F.col("rank").alias("r")), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -148,9 +157,17 @@ def pagerank(
             "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("_previous"),
-        ).checkpoint(eager=True)
-        worst = new.agg(F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank"))).first()[0]
+        )
+        new = new.checkpoint(eager=True) if round_no % checkpoint_every == 0 else new.persist()
+        stats = new.agg(
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+            F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank")).alias("worst"),
+        ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % checkpoint_every else None
         ranks = new.drop("_previous")
-        if worst is None or worst <= tolerance:
+        dangling = stats["dangling"]
+        if stats["worst"] is None or stats["worst"] <= tolerance:
             break
     return ranks.select("v", "rank")

@@ -202,24 +202,27 @@ def graph_import(
     if undated not in ("fail", "quarantine"):
         raise ValueError("undated must be 'fail' or 'quarantine'")
     out_dir = (out_dir or scratch_path(spark, "graph")).rstrip("/")
+    targets = {name: f"{out_dir}/{name}.parquet" for name in ("graph_nodes", "bought_edges", "undated_purchases")}
     tour_nodes = merged_tour_nodes(spark, tables_dir).withColumn("node_label", F.lit(G.TOUR))
     tourist_nodes = merged_tourist_nodes(spark, tables_dir).withColumn("node_label", F.lit(G.TOURIST))
     columns = ["node_label", "node_id", "name", "country", "price", "rating"]
     nodes = tour_nodes.select(*columns).unionByName(tourist_nodes.select(*columns))
+    old_edges = read_table(spark, tables_dir, "bought_edges")
+    for target in targets.values():
+        refuse_overwriting_inputs(nodes, target)
+        refuse_overwriting_inputs(old_edges, target)
     purchases = _purchase_edges(spark, tables_dir)
-    tourist_ids = tourist_nodes.select(F.col("node_id").alias("src_id"))
-    tour_ids = tour_nodes.select(F.col("node_id").alias("dst_id"))
-    matched = purchases.join(tourist_ids, "src_id", "left_semi").join(tour_ids, "dst_id", "left_semi")
+    # Stage the merged nodes once; the edge checks and the final table read the staged copy.
+    staged = scratch_path(spark, "graph-nodes")
+    nodes.write.parquet(staged)
+    merged = spark.read.schema(nodes.schema).parquet(staged)
+    matched = G.matched_edges(merged, purchases)
     missing_date = matched.where(F.col("trip_date").isNull())
     if undated == "fail" and not missing_date.isEmpty():
         raise ValueError("a purchase with both graph ends has no trip date; nothing was written")
     dated = matched.where(F.col("trip_date").isNotNull())
-    edges = G.merge_edges(read_table(spark, tables_dir, "bought_edges"), dated.select("src_id", "dst_id", "trip_date"))
-    targets = {name: f"{out_dir}/{name}.parquet" for name in ("graph_nodes", "bought_edges", "undated_purchases")}
-    for target in targets.values():
-        refuse_overwriting_inputs(nodes, target)
-        refuse_overwriting_inputs(edges, target)
-    nodes.write.mode("overwrite").parquet(targets["graph_nodes"])
+    edges = G.merge_edges(old_edges, dated.select("src_id", "dst_id", "trip_date"))
+    merged.write.mode("overwrite").parquet(targets["graph_nodes"])
     edges.write.mode("overwrite").parquet(targets["bought_edges"])
     if undated == "quarantine":
         missing_date.select("src_id", "dst_id").write.mode("overwrite").parquet(targets["undated_purchases"])
