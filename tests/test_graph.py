@@ -87,3 +87,29 @@ def test_merge_nodes_twice_changes_nothing(spark):
     expected = {("1", None, 1.0), ("2", "b", None), ("3", "c", None)}
     assert {tuple(r) for r in once.collect()} == expected
     assert {tuple(r) for r in twice.collect()} == expected
+
+
+@pytest.mark.parametrize("max_partners", [1000, 3, 1])
+def test_co_purchase_top_matches_brute_force(spark, max_partners):
+    import random
+    from collections import defaultdict
+
+    rng = random.Random(3)
+    rows = []
+    for t in range(40):
+        n = 30 if t == 0 else (10 if t < 3 else rng.randint(1, 4))
+        rows += [(f"t{t}", f"r{rng.randint(0, 30):02d}") for _ in range(n)]
+    sets = defaultdict(set)
+    for t, r in rows:
+        sets[t].add(r)
+    counts = defaultdict(int)
+    for tours in sets.values():
+        for a in tours:
+            for b in tours - {a}:
+                counts[(a, b)] += 1
+    per_tour = defaultdict(list)
+    for (a, b), c in counts.items():
+        per_tour[a].append((-c, b))
+    expected = {(a, b, -c, i + 1) for a, cands in per_tour.items() for i, (c, b) in enumerate(sorted(cands)[:5])}
+    df = spark.createDataFrame(rows, "tourist string, tour string")
+    assert {tuple(r) for r in G.co_purchase_top(df, 5, max_partners).collect()} == expected

@@ -15,7 +15,7 @@ once its measured size is below the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOUR = "Tour"
@@ -171,3 +171,78 @@ def pagerank(
         if stats["worst"] is None or stats["worst"] <= tolerance:
             break
     return ranks.select("v", "rank")
+
+
+def co_purchase_top(pairs: DataFrame, k: int = 5, max_partners: int = 1000) -> DataFrame:
+    """For each tour ``a``, the ``k`` other tours ``b`` bought by the most shared tourists.
+
+    ``pairs`` holds ``(tourist, tour)`` rows (repeats allowed).  Returns
+    ``tour_id, other_id, shared, rank``, ties by ``other_id`` ascending; pairs
+    without a shared tourist are absent.
+
+    Exact, without emitting all pairs of a large group.  A tourist with at most
+    ``max_partners`` distinct tours is *light* and contributes its tour pairs
+    directly (at most ``max_partners`` pairs per purchase).  The few *heavy*
+    tourists above that are summarised per tour as a signature: the sorted set
+    of heavy tourists who bought it.  For tours a and b the shared count is the
+    light pair count plus the size of the intersection of their signatures.
+    Tours with equal signatures are interchangeable apart from their ids, so
+    per signature only the ``k + 1`` smallest ids can ever be ranked; a tour
+    is matched against those, never against every tour of a heavy tourist.
+    """
+    distinct = pairs.select(F.col("tourist"), F.col("tour")).distinct()
+    degree = distinct.groupBy("tourist").agg(F.count(F.lit(1)).alias("_degree"))
+    tagged = distinct.join(degree, "tourist").withColumn("_heavy", F.col("_degree") > max_partners)
+    light = tagged.where(~F.col("_heavy")).select("tourist", "tour")
+    heavy = tagged.where(F.col("_heavy")).select("tourist", "tour")
+
+    # Light co-purchases: bounded pairs per tourist.
+    light_counts = (
+        light.alias("x")
+        .join(light.alias("y"), "tourist")
+        .where(F.col("x.tour") != F.col("y.tour"))
+        .groupBy(F.col("x.tour").alias("a"), F.col("y.tour").alias("b"))
+        .agg(F.count(F.lit(1)).alias("light"))
+    )
+    signature = heavy.groupBy("tour").agg(F.array_sort(F.collect_set("tourist")).alias("sig"))
+    sig_a = signature.select(F.col("tour").alias("a"), F.col("sig").alias("sig_a"))
+    sig_b = signature.select(F.col("tour").alias("b"), F.col("sig").alias("sig_b"))
+    light_total = (
+        light_counts.join(sig_a, "a", "left")
+        .join(sig_b, "b", "left")
+        .select(
+            "a",
+            "b",
+            (
+                F.col("light")
+                + F.coalesce(F.size(F.array_intersect(F.col("sig_a"), F.col("sig_b"))), F.lit(0))
+            ).alias("shared"),
+        )
+    )
+
+    # Heavy-only co-purchases: match each tour against the smallest ids of every
+    # signature that shares a heavy tourist with it.
+    smallest = top_k_by_group(signature, "sig", "tour", k + 1)
+    members = signature.select("sig", F.explode("sig").alias("tourist")).distinct()
+    per_signature = (
+        heavy.select(F.col("tour").alias("a"), "tourist")
+        .join(members, "tourist")
+        .groupBy("a", "sig")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    heavy_only = (
+        per_signature.join(smallest, "sig")
+        .select("a", F.col("tour").alias("b"), "shared")
+        .where(F.col("a") != F.col("b"))
+        .join(light_counts.select("a", "b"), ["a", "b"], "left_anti")
+    )
+    scored = light_total.unionByName(heavy_only)
+    window = Window.partitionBy("a").orderBy(F.desc("shared"), F.asc("b"))
+    ranked = scored.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(F.col("a").alias("tour_id"), F.col("b").alias("other_id"), "shared", "rank")
+
+
+def top_k_by_group(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
+    """Per ``group``, the ``k`` smallest ``value`` rows; each task pre-limits before the shuffle."""
+    window = Window.partitionBy(group).orderBy(F.asc(value))
+    return df.withColumn("_n", F.row_number().over(window)).where(F.col("_n") <= k).select(group, value)

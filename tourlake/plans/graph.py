@@ -229,6 +229,29 @@ def graph_import(
     return read_table(spark, out_dir, "bought_edges")
 
 
+def graph_two_hop_tours(spark: SparkSession, tables_dir: str, k: int = 5, max_partners: int = 1000) -> DataFrame:
+    """For each tour, the ``k`` other tours most often bought by the same tourists (tour-tourist-tour)."""
+    nodes, edges = _graph(spark, tables_dir)
+    pairs = G.matched_edges(nodes, edges).select(F.col("src_id").alias("tourist"), F.col("dst_id").alias("tour"))
+    return G.co_purchase_top(pairs, k, max_partners)
+
+
+GRAPH_TWO_HOP_TOURS_SQL = """
+WITH e AS (
+  SELECT DISTINCT e.src_id, e.dst_id FROM bought_edges e
+  JOIN graph_nodes s ON s.node_label = 'Tourist' AND s.node_id = e.src_id
+  JOIN graph_nodes d ON d.node_label = 'Tour' AND d.node_id = e.dst_id
+), shared AS (
+  SELECT x.dst_id AS tour_id, y.dst_id AS other_id, count(*) AS shared
+  FROM e x JOIN e y ON x.src_id = y.src_id AND x.dst_id <> y.dst_id
+  GROUP BY 1, 2
+)
+SELECT tour_id, other_id, shared, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY tour_id ORDER BY shared DESC, other_id) AS INTEGER) AS rank FROM shared
+) WHERE rank <= 5
+"""
+
+
 def _vertex_key(label, node_id):
     """One text key per (label, id) vertex that sorts like the pair: NUL sorts before any character."""
     return F.concat(label, F.lit("\u0000"), node_id)
