@@ -88,3 +88,57 @@ def test_price_quantiles_within_rank_bound(spark, data_dir):
             ranks = [i for i, v in enumerate(values, 1) if v == got]
             slack = max(1, 0.01 * n)
             assert ranks and min(abs(i - q * n) for i in ranks) <= slack + 1
+
+
+def _exact_neighbour_distances(rows, k=4):
+    ids = [r[0] for r in rows]
+    x = np.array([r[1] for r in rows], dtype=np.float64)
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    return {i: np.sort(d[n])[:k] for n, i in enumerate(ids)}, x, ids
+
+
+def _recall(got, exact):
+    found = {}
+    for r in got:
+        found.setdefault(r.tourist_id, []).append(r.distance)
+    matched = total = 0
+    for i, distances in exact.items():
+        pool = sorted(found.get(i, []))
+        for e in distances:
+            total += 1
+            hit = next((j for j, v in enumerate(pool) if abs(v - e) < 1e-9), None)
+            if hit is not None:
+                matched += 1
+                pool.pop(hit)
+    return matched / total
+
+
+def test_approx_neighbours_recall_and_exact_distances(spark, data_dir):
+    sf = f"{data_dir}/sf0.01"
+    rows = [(r.tourist_id, r.embedding) for r in read_table(spark, sf, "tourist_vectors").collect()]
+    exact, x, ids = _exact_neighbour_distances(rows)
+    got = vectors.approx_nearest_tourists(spark, sf).collect()
+    assert _recall(got, exact) >= 0.9
+    index = {i: n for n, i in enumerate(ids)}
+    assert all(r.neighbor_id != r.tourist_id for r in got)
+    assert all(abs(r.distance - np.linalg.norm(x[index[r.tourist_id]] - x[index[r.neighbor_id]])) < 1e-9 for r in got)
+    counts = {}
+    for r in got:
+        counts[r.tourist_id] = counts.get(r.tourist_id, 0) + 1
+    assert set(counts.values()) == {4} and len(counts) == len(ids)
+
+
+def test_approx_neighbours_with_a_hot_duplicate_vector(spark):
+    # A third of the rows share one vector; they must find each other at distance 0.
+    rng = np.random.default_rng(5)
+    rows = [(i, [1.0, 0.0, 0.0]) for i in range(20)] + [(100 + i, list(rng.normal(size=3))) for i in range(40)]
+    df = spark.createDataFrame(rows, "tourist_id bigint, embedding array<float>")
+    from tourlake.session import work_dir
+
+    work_dir(spark)
+    got = V.approx_neighbours(df, "tourist_id", 4).collect()
+    hot = [r for r in got if r.tourist_id < 20]
+    assert len(hot) == 80 and all(r.distance == 0.0 and r.neighbor_id < 20 for r in hot)
+    exact, _, _ = _exact_neighbour_distances(rows)
+    assert _recall(got, exact) >= 0.9

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,3 +117,117 @@ def kmeans_clusters(vectors: DataFrame, key: str, k: int, vector_col: str = "emb
     features = vectors.select(key, array_to_vector(F.col(vector_col)).alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select(key, F.col("cluster").cast("int"))
+
+
+def approx_neighbours(
+    vectors: DataFrame,
+    key: str,
+    k: int = 4,
+    repetitions: int = 24,
+    bits: int = 6,
+    width: int = 8,
+    chunk_rows: int = 4096,
+    seed: int = 11,
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Approximate ``k`` nearest other rows of every row, with exact distances of the pairs returned.
+
+    Identical vectors are handled exactly: rows are grouped by vector value
+    (pre-aggregated, so a value held by a third of all rows is no hot spot),
+    and each group offers its ``k + 1`` smallest keys at distance 0.  The
+    search itself runs over distinct vectors only (``hashed_order_neighbours``)
+    and finds ``k`` neighbouring groups for each; every row then ranks at most
+    ``(k + 1) ** 2`` candidates.  Returns ``key, rank, neighbor_id, distance``.
+    """
+    groups = vectors.groupBy(vector_col).agg(F.min(key).alias("gid"))
+    members = vectors.select(key, vector_col).join(groups, vector_col).select(key, "gid")
+    smallest = (
+        members.withColumn("_n", F.row_number().over(Window.partitionBy("gid").orderBy(key)))
+        .where(F.col("_n") <= k + 1)
+        .select("gid", F.col(key).alias("other"))
+    )
+    near = hashed_order_neighbours(
+        groups.select(F.col("gid").alias(key), vector_col), key, k, repetitions, bits, width, chunk_rows, seed, vector_col
+    ).select(F.col(key).alias("gid"), F.col("neighbor_id").alias("near_gid"), "distance")
+    same = smallest.select("gid", "other", F.lit(0.0).alias("distance"))
+    nearby = near.join(smallest.withColumnRenamed("gid", "near_gid"), "near_gid").select("gid", "other", "distance")
+    offered = same.unionByName(nearby)
+    candidates = members.join(offered, "gid").where(F.col("other") != F.col(key)).select(key, "other", "distance")
+    best = Window.partitionBy(key).orderBy(F.asc("distance"), F.asc("other"))
+    ranked = candidates.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(key, "rank", F.col("other").alias("neighbor_id"), "distance")
+
+
+def hashed_order_neighbours(
+    vectors: DataFrame,
+    key: str,
+    k: int = 4,
+    repetitions: int = 24,
+    bits: int = 6,
+    width: int = 8,
+    chunk_rows: int = 4096,
+    seed: int = 11,
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Approximate ``k`` nearest other rows by comparing rows that sort close together.
+
+    For each of ``repetitions`` random hash families, every vector gets a
+    ``bits``-bit sign-of-projection code and a position in the order
+    (code, projection, key); vectors on the same side of the random hyperplanes
+    share a code and sit together.  Each vector is compared exactly with the
+    ``width`` vectors that follow it in each order (and so, symmetrically,
+    those before it).  The order is numbered globally and cut into chunks of
+    ``chunk_rows`` positions plus a halo of ``width`` rows from the next chunk,
+    so every window partition has the same bounded size.  Work and output grow
+    linearly with the rows.  Returns ``key, rank, neighbor_id, distance``.
+    """
+    from tourlake.operators.ranking import global_row_number
+
+    first = vectors.select(F.size(vector_col).alias("n")).first()
+    if first is None:
+        return vectors.sparkSession.createDataFrame([], f"{key} bigint, rank int, neighbor_id bigint, distance double")
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((repetitions, bits, first["n"]))
+    directions = rng.standard_normal((repetitions, first["n"]))
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[vector_col].to_numpy()).astype(np.float64)
+            for r in range(repetitions):
+                code = ((x @ planes[r].T) > 0).astype(np.int64) @ weights
+                yield pd.DataFrame({key: pdf[key].to_numpy(), "rep": r, "code": code, "proj": x @ directions[r]})
+
+    hashed = vectors.select(key, vector_col).mapInPandas(codes, f"{key} bigint, rep int, code bigint, proj double")
+    ordered = global_row_number(hashed, [F.asc("rep"), F.asc("code"), F.asc("proj"), F.asc(key)], "pos")
+    chunk = F.floor((F.col("pos") - 1) / F.lit(chunk_rows))
+    own = ordered.select(key, "rep", "pos", chunk.alias("chunk"), F.lit(False).alias("halo"))
+    halo = ordered.where(((F.col("pos") - 1) % F.lit(chunk_rows)) < F.lit(width)).select(
+        key, "rep", "pos", (chunk - 1).alias("chunk"), F.lit(True).alias("halo")
+    )
+    rows = own.unionByName(halo.where(F.col("chunk") >= 0)).join(vectors.select(key, vector_col), key)
+    window = Window.partitionBy("chunk").orderBy("pos")
+    candidates = F.array(
+        *[
+            F.struct(
+                F.lead(key, d).over(window).alias("other"),
+                F.lead("rep", d).over(window).alias("other_rep"),
+                l2_distance(F.col(vector_col), F.lead(vector_col, d).over(window)).alias("distance"),
+            )
+            for d in range(1, width + 1)
+        ]
+    )
+    forward = (
+        rows.select(key, "rep", "halo", candidates.alias("_c"))
+        .where(~F.col("halo"))
+        .select(key, "rep", F.inline("_c"))
+        .where(F.col("other").isNotNull() & (F.col("other_rep") == F.col("rep")) & (F.col("other") != F.col(key)))
+        .select(key, "other", "distance")
+    )
+    both = forward.unionByName(forward.select(F.col("other").alias(key), F.col(key).alias("other"), "distance"))
+    distinct = both.dropDuplicates([key, "other"])
+    best = Window.partitionBy(key).orderBy(F.asc("distance"), F.asc("other"))
+    ranked = distinct.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(key, "rank", F.col("other").alias("neighbor_id"), "distance")

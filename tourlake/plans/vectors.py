@@ -138,6 +138,14 @@ def similar_tourists_from_names(
     return labelled.select("rank", "tourist_id", "distance", "tourist_name")
 
 
+def approx_nearest_tourists(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Approximate ``k`` nearest other tourists of every vector, with exact distances (hashed orderings)."""
+    from tourlake.session import work_dir
+
+    work_dir(spark)
+    return V.approx_neighbours(_vectors(spark, tables_dir), "tourist_id", k)
+
+
 def tourist_vector_clusters(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Segments of tourists with similar names: k-means cells of the name embeddings."""
     return V.kmeans_clusters(_vectors(spark, tables_dir), "tourist_id", k)
