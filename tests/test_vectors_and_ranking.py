@@ -92,7 +92,7 @@ def test_price_quantiles_within_rank_bound(spark, data_dir):
 
 def _exact_neighbour_distances(rows, k=4):
     ids = [r[0] for r in rows]
-    x = np.array([r[1] for r in rows], dtype=np.float64)
+    x = np.array([r[1] for r in rows], dtype=np.float32).astype(np.float64)
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
     return {i: np.sort(d[n])[:k] for n, i in enumerate(ids)}, x, ids
@@ -132,7 +132,7 @@ def test_approx_neighbours_recall_and_exact_distances(spark, data_dir):
 def test_approx_neighbours_with_a_hot_duplicate_vector(spark):
     # A third of the rows share one vector; they must find each other at distance 0.
     rng = np.random.default_rng(5)
-    rows = [(i, [1.0, 0.0, 0.0]) for i in range(20)] + [(100 + i, list(rng.normal(size=3))) for i in range(40)]
+    rows = [(i, [1.0, 0.0, 0.0]) for i in range(20)] + [(100 + i, [float(v) for v in rng.normal(size=3)]) for i in range(40)]
     df = spark.createDataFrame(rows, "tourist_id bigint, embedding array<float>")
     from tourlake.session import work_dir
 
