@@ -1,6 +1,6 @@
 """A plain-Python Snowball Russian stemmer, written directly from the published algorithm.
 
-It is the brute-force reference the Spark column expression is tested against.
+It is the brute-force version the Spark column expression is tested against.
 """
 
 from __future__ import annotations
