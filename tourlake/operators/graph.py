@@ -135,7 +135,14 @@ def pagerank(
         return vertices.select("v", F.lit(0.0).alias("rank"))
     weights = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    share = weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")).checkpoint(eager=True)
+    # Edges are hash-partitioned by source once; the checkpoint keeps that layout, so each
+    # round joins the ranks to them without shuffling the edge table again.
+    share = (
+        weights.join(out, "src")
+        .select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
+        .repartition("src")
+        .checkpoint(eager=True)
+    )
     has_out = out.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
     ranks = (
         vertices.select("v")
