@@ -96,3 +96,20 @@ def refuse_overwriting_inputs(df: DataFrame, target: str) -> None:
 def _local_form(path: str) -> str:
     """``file:`` URIs and plain paths of the same local file compare equal."""
     return re.sub(r"^file:/*", "/", path)
+
+
+def read_json_documents(
+    spark: SparkSession, path: str, schema, multi_line: bool = False, mode: str = "FAILFAST"
+) -> DataFrame:
+    """Read JSON documents with a declared schema: JSON Lines by default, or one document per file.
+
+    ``FAILFAST`` stops at the first malformed document; ``PERMISSIVE`` keeps it
+    as nulls instead.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", str(multi_line).lower())
+        .option("mode", mode)
+        .option("encoding", "UTF-8")
+        .json(path)
+    )
