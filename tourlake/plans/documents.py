@@ -8,7 +8,7 @@ one whole.  The other jobs here inspect the feeds and the collections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from tourlake.operators.collections import (
     valid_tour_rows,
     valid_tourist_rows,
 )
+from tourlake.operators.ranking import global_row_number
 from tourlake.plans import inputs
 from tourlake.plans.collections_sql import (
     BOTH_COLLECTIONS_SQL,
@@ -103,21 +104,31 @@ WHERE price IS NOT NULL AND NOT regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?')
 
 
 def tour_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every loaded version of every tour, numbered, with its validity and the current one marked."""
+    """Every loaded version of every tour, numbered, with its validity and the current one marked.
+
+    No window is partitioned by tour, so a tour with a huge number of versions
+    is no hot spot: files are numbered in one balanced global order of
+    (tour, arrival), a version is its position minus the tour's first position,
+    and the current version is the newest valid one, found by an aggregation
+    that pre-combines in every task.
+    """
     docs = read_table(spark, tables_dir, "tour_docs")
     files = latest_per_key(docs, "src_file", ["tour_id", "loaded_at", "price"], order=())
     files = files.withColumn("valid", is_plain_decimal_or_null("price"))
-    per_tour = Window.partitionBy("tour_id")
+    numbered = global_row_number(files, [F.asc("tour_id"), F.asc("loaded_at"), F.asc("src_file")], "_pos")
+    per_tour = numbered.groupBy("tour_id").agg(
+        F.min("_pos").alias("_first"),
+        F.max(F.when(F.col("valid"), F.struct("loaded_at", "src_file"))).alias("_newest_valid"),
+    )
     arrival = F.struct("loaded_at", "src_file")
-    newest_valid = F.max(F.when(F.col("valid"), arrival)).over(per_tour)
-    return files.select(
+    return numbered.join(per_tour, "tour_id").select(
         "tour_id",
         "src_file",
         "loaded_at",
-        F.row_number().over(per_tour.orderBy("loaded_at", "src_file")).cast("int").alias("version"),
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("version"),
         "price",
         "valid",
-        F.coalesce(newest_valid == arrival, F.lit(False)).alias("current"),
+        F.coalesce(F.col("_newest_valid") == arrival, F.lit(False)).alias("current"),
     )
 
 

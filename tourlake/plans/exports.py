@@ -19,7 +19,7 @@ from tourlake.sources.files import read_csv_text, write_csv, write_single_csv
 EXPORT_TABLES = ("purchases", "tourists", "tours")
 
 
-def normalized_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _normalized_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The three exported tables, columns renamed to the collections' original names."""
     tourists = inputs.tourists(spark, tables_dir, ["tourist_name", "tour_id", "tour_date"])
     tours = inputs.tours(spark, tables_dir, ["name", "country", "price"])
@@ -51,7 +51,7 @@ def export_normalized_csv(
     Returns ``table, rows``: the row count of each written folder, read back.
     """
     out_dir = (out_dir or scratch_path(spark, "export")).rstrip("/")
-    tables = normalized_tables(spark, tables_dir)
+    tables = _normalized_tables(spark, tables_dir)
     counts = []
     for name in EXPORT_TABLES:
         write_csv(tables[name], f"{out_dir}/{name}")
@@ -79,7 +79,7 @@ UNION ALL SELECT 'tours', count(*) FROM current_tours
 def popular_tours_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The popularity report recomputed from the exported CSV, joining on the tour id as text."""
     out_dir = (out_dir or scratch_path(spark, "export")).rstrip("/")
-    tables = normalized_tables(spark, tables_dir)
+    tables = _normalized_tables(spark, tables_dir)
     for name in ("tourists", "tours"):
         write_csv(tables[name], f"{out_dir}/{name}")
     tourists = read_csv_text(spark, f"{out_dir}/tourists")

@@ -88,7 +88,7 @@ def _tourist_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tourists.select(F.col("tourist_id").cast("string").alias("node_id"), F.col("tourist_name").alias("name"))
 
 
-def merged_tour_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _merged_tour_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tour nodes after upserting the current tours (name, country and price overwritten)."""
     old = G.nodes_of(read_table(spark, tables_dir, "graph_nodes"), G.TOUR).drop("node_label")
     return G.merge_nodes(old, _tour_rows(spark, tables_dir), "node_id", ["name", "country", "price"])
@@ -96,10 +96,10 @@ def merged_tour_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_tour_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert Tour nodes from the tours collection; ``rating`` and unmatched nodes are kept."""
-    return merged_tour_nodes(spark, tables_dir).select("node_id", "name", "country", "price", "rating")
+    return _merged_tour_nodes(spark, tables_dir).select("node_id", "name", "country", "price", "rating")
 
 
-def merged_tourist_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _merged_tourist_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tourist nodes after upserting the current tourists (name overwritten)."""
     old = G.nodes_of(read_table(spark, tables_dir, "graph_nodes"), G.TOURIST).drop("node_label")
     return G.merge_nodes(old, _tourist_rows(spark, tables_dir), "node_id", ["name"])
@@ -107,7 +107,7 @@ def merged_tourist_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_tourist_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert Tourist nodes from the tourists collection, setting their names."""
-    return merged_tourist_nodes(spark, tables_dir).select("node_id", "name")
+    return _merged_tourist_nodes(spark, tables_dir).select("node_id", "name")
 
 
 def _purchase_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,8 +203,8 @@ def graph_import(
         raise ValueError("undated must be 'fail' or 'quarantine'")
     out_dir = (out_dir or scratch_path(spark, "graph")).rstrip("/")
     targets = {name: f"{out_dir}/{name}.parquet" for name in ("graph_nodes", "bought_edges", "undated_purchases")}
-    tour_nodes = merged_tour_nodes(spark, tables_dir).withColumn("node_label", F.lit(G.TOUR))
-    tourist_nodes = merged_tourist_nodes(spark, tables_dir).withColumn("node_label", F.lit(G.TOURIST))
+    tour_nodes = _merged_tour_nodes(spark, tables_dir).withColumn("node_label", F.lit(G.TOUR))
+    tourist_nodes = _merged_tourist_nodes(spark, tables_dir).withColumn("node_label", F.lit(G.TOURIST))
     columns = ["node_label", "node_id", "name", "country", "price", "rating"]
     nodes = tour_nodes.select(*columns).unionByName(tourist_nodes.select(*columns))
     old_edges = read_table(spark, tables_dir, "bought_edges")

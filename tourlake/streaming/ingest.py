@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tourlake.functions.validity import is_iso_date_or_null, is_plain_decimal_or_null, iso_date, plain_decimal
 from tourlake.operators.collections import ARRIVAL_ORDER, TOUR_COLUMNS, TOURIST_COLUMNS, latest_per_key
+from tourlake.sources.files import refuse_overwriting_inputs
 from tourlake.sources.tables import SCHEMAS
 from tourlake.streaming.common import batch_log_writer, read_feed, read_log, run_to_completion
 
@@ -109,5 +110,7 @@ def quarantine(spark: SparkSession, spec: Collection, state_dir: str) -> DataFra
 
 def compact(spark: SparkSession, spec: Collection, state_dir: str, target: str) -> DataFrame:
     """Write the current collection as a plain table at ``target`` and read it back."""
-    collection(spark, spec, state_dir).write.mode("overwrite").parquet(target)
+    current = collection(spark, spec, state_dir)
+    refuse_overwriting_inputs(current, target)
+    current.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
