@@ -211,6 +211,18 @@ def co_purchase_top(pairs: DataFrame, k: int = 5, max_partners: int = 1000) -> D
         .groupBy(F.col("x.tour").alias("a"), F.col("y.tour").alias("b"))
         .agg(F.count(F.lit(1)).alias("light"))
     )
+    if heavy.isEmpty():
+        # Every buyer is light: the light pairs are the whole answer.
+        scored = light_counts.select("a", "b", F.col("light").alias("shared"))
+    else:
+        scored = _with_heavy_buyers(light_counts, heavy, k)
+    window = Window.partitionBy("a").orderBy(F.desc("shared"), F.asc("b"))
+    ranked = scored.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(F.col("a").alias("tour_id"), F.col("b").alias("other_id"), "shared", "rank")
+
+
+def _with_heavy_buyers(light_counts: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
+    """Shared counts once heavy buyers (summarised by tour signatures) are added to the light pairs."""
     signature = heavy.groupBy("tour").agg(F.array_sort(F.collect_set("tourist")).alias("sig"))
     sig_a = signature.select(F.col("tour").alias("a"), F.col("sig").alias("sig_a"))
     sig_b = signature.select(F.col("tour").alias("b"), F.col("sig").alias("sig_b"))
@@ -243,10 +255,7 @@ def co_purchase_top(pairs: DataFrame, k: int = 5, max_partners: int = 1000) -> D
         .where(F.col("a") != F.col("b"))
         .join(light_counts.select("a", "b"), ["a", "b"], "left_anti")
     )
-    scored = light_total.unionByName(heavy_only)
-    window = Window.partitionBy("a").orderBy(F.desc("shared"), F.asc("b"))
-    ranked = scored.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(F.col("a").alias("tour_id"), F.col("b").alias("other_id"), "shared", "rank")
+    return light_total.unionByName(heavy_only)
 
 
 def top_k_by_group(df: DataFrame, group: str, value: str, k: int) -> DataFrame:

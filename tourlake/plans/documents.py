@@ -190,7 +190,8 @@ FETCH_SAMPLE_DOCUMENTS_SQL = (
 def tourists_as_of(spark: SparkSession, tables_dir: str, moment: str = "2022-11-15 00:00:00") -> DataFrame:
     """The tourists collection as it stood at load time ``moment`` (UTC)."""
     docs = read_table(spark, tables_dir, "tourist_docs")
-    cutoff = F.to_utc_timestamp(F.lit(moment).cast("timestamp_ntz"), "UTC")
+    # An explicit offset makes the cutoff the same instant whatever the session time zone.
+    cutoff = F.lit(f"{moment}+00:00").cast("timestamp")
     return current_tourists(as_of(docs, cutoff))
 
 
