@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourlake.functions.validity import is_plain_decimal_or_null, loose_number
+from tourlake.functions.validity import is_plain_decimal_or_null, loose_number, plain_decimal
 from tourlake.operators.collections import (
     as_of,
     current_tourists,
@@ -315,3 +315,45 @@ def export_json_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
     written = spark.read.option("encoding", "UTF-8").text(out_dir)
     key = F.from_json("value", T.StructType([T.StructField("id_туриста", T.LongType())]))
     return written.select(key["id_туриста"].alias("tourist_id"), F.col("value").alias("document"))
+
+
+def tour_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid tour version whose price differs from the tour's previous valid version.
+
+    Rows: ``tour_id, src_file, loaded_at, previous_price, price, change`` (a null
+    price counts as a value, so setting or clearing a price is a change; the
+    first valid version of a tour has nothing to compare with and is not
+    listed).  Valid versions are numbered in one balanced global order of
+    (tour, arrival) and each is joined to the position before it, so no window
+    gathers all versions of a tour in one task.
+    """
+    docs = valid_tour_rows(read_table(spark, tables_dir, "tour_docs"))
+    files = latest_per_key(docs, "src_file", ["tour_id", "loaded_at", "price"], order=())
+    files = files.withColumn("price", plain_decimal("price"))
+    numbered = global_row_number(files, [F.asc("tour_id"), F.asc("loaded_at"), F.asc("src_file")], "_pos")
+    previous = numbered.select(
+        F.col("tour_id").alias("_prev_tour"), (F.col("_pos") + 1).alias("_pos"), F.col("price").alias("previous_price")
+    )
+    paired = numbered.join(previous, "_pos").where(F.col("_prev_tour") == F.col("tour_id"))
+    return paired.where(~F.col("price").eqNullSafe(F.col("previous_price"))).select(
+        "tour_id",
+        "src_file",
+        "loaded_at",
+        "previous_price",
+        "price",
+        (F.col("price") - F.col("previous_price")).alias("change"),
+    )
+
+
+TOUR_PRICE_CHANGES_SQL = r"""
+WITH files AS (
+  SELECT DISTINCT tour_id, src_file, loaded_at, CAST(price AS DOUBLE) AS price
+  FROM tour_docs WHERE price IS NULL OR regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?')
+), ordered AS (
+  SELECT *, lag(price) OVER (PARTITION BY tour_id ORDER BY loaded_at, src_file) AS previous_price,
+         row_number() OVER (PARTITION BY tour_id ORDER BY loaded_at, src_file) AS n
+  FROM files
+)
+SELECT tour_id, src_file, loaded_at, previous_price, price, price - previous_price AS change
+FROM ordered WHERE n > 1 AND price IS DISTINCT FROM previous_price
+"""
