@@ -208,24 +208,22 @@ def hashed_order_neighbours(
         key, "rep", "pos", (chunk - 1).alias("chunk"), F.lit(True).alias("halo")
     )
     rows = own.unionByName(halo.where(F.col("chunk") >= 0)).join(vectors.select(key, vector_col), key)
-    window = Window.partitionBy("chunk").orderBy("pos")
-    candidates = F.array(
-        *[
-            F.struct(
-                F.lead(key, d).over(window).alias("other"),
-                F.lead("rep", d).over(window).alias("other_rep"),
-                l2_distance(F.col(vector_col), F.lead(vector_col, d).over(window)).alias("distance"),
-            )
-            for d in range(1, width + 1)
-        ]
-    )
-    forward = (
-        rows.select(key, "rep", "halo", candidates.alias("_c"))
-        .where(~F.col("halo"))
-        .select(key, "rep", F.inline("_c"))
-        .where(F.col("other").isNotNull() & (F.col("other_rep") == F.col("rep")) & (F.col("other") != F.col(key)))
-        .select(key, "other", "distance")
-    )
+
+    def band(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One chunk: at most chunk_rows + width rows, compared along the order in NumPy.
+        pdf = pdf.sort_values("pos")
+        x = np.stack(pdf[vector_col].to_numpy()).astype(np.float64)
+        ids, reps, halo_rows = pdf[key].to_numpy(), pdf["rep"].to_numpy(), pdf["halo"].to_numpy()
+        out = []
+        for d in range(1, min(width, len(pdf) - 1) + 1):
+            keep = (~halo_rows[:-d]) & (reps[:-d] == reps[d:]) & (ids[:-d] != ids[d:])
+            dist = np.sqrt(((x[:-d] - x[d:]) ** 2).sum(axis=1))
+            out.append(pd.DataFrame({key: ids[:-d][keep], "other": ids[d:][keep], "distance": dist[keep]}))
+        if not out:
+            return pd.DataFrame({key: pd.Series(dtype="int64"), "other": pd.Series(dtype="int64"), "distance": pd.Series(dtype="float64")})
+        return pd.concat(out, ignore_index=True)
+
+    forward = rows.groupBy("chunk").applyInPandas(band, f"{key} bigint, other bigint, distance double")
     both = forward.unionByName(forward.select(F.col("other").alias(key), F.col(key).alias("other"), "distance"))
     distinct = both.dropDuplicates([key, "other"])
     best = Window.partitionBy(key).orderBy(F.asc("distance"), F.asc("other"))
