@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -68,3 +70,27 @@ def test_rerun_with_same_state_adds_nothing(spark, data_dir, tmp_path):
 
 def test_schemas_are_declared():
     assert set(SCHEMAS) >= {"tour_docs", "tourist_docs"}
+
+
+def test_hourly_windows_stay_within_the_lateness_bounds(spark, data_dir, tmp_path):
+    docs = read_table(spark, f"{data_dir}/sf0.001", "tourist_docs")
+    tables = str(tmp_path / "tables")
+    # The feed lands as eight files in arrival order, so the job sees eight micro-batches.
+    ordered = docs.withColumn("_part", F.ntile(8).over(Window.orderBy("loaded_at", "src_file")))
+    for p in range(1, 9):
+        ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(f"{tables}/tourist_docs.parquet")
+    result = streams.stream_documents_per_hour(spark, tables, str(tmp_path / "state"), max_files_per_trigger=1)
+    got = {r.window_start: r.documents for r in result.collect()}
+    # Brute force: a row surely counts when it is at most one hour behind every row loaded before it.
+    rows = sorted(docs.select("sent_at", "loaded_at").collect(), key=lambda r: r.loaded_at)
+    hour = timedelta(hours=1)
+    upper, lower, newest = {}, {}, None
+    for r in rows:
+        start = r.sent_at.replace(minute=0, second=0, microsecond=0)
+        upper[start] = upper.get(start, 0) + 1
+        if newest is None or r.sent_at >= newest - hour:
+            lower[start] = lower.get(start, 0) + 1
+        newest = r.sent_at if newest is None else max(newest, r.sent_at)
+    assert set(got) <= set(upper)
+    for start, n in upper.items():
+        assert lower.get(start, 0) <= got.get(start, 0) <= n
