@@ -51,6 +51,24 @@ def test_components_match_union_find(spark, sf):
         assert (r.component_label, r.component_id) == expected[(r.node_label, r.node_id)]
 
 
+def test_components_of_random_graphs_match_union_find(spark):
+    import random
+
+    rng = random.Random(9)
+    names = [f"v{i:03d}" for i in range(300)]
+    # A long shuffled chain, a few random edges, and untouched vertices.
+    chain = names[:120]
+    rng.shuffle(chain)
+    links = list(zip(chain, chain[1:])) + [(rng.choice(names[120:200]), rng.choice(names[120:200])) for _ in range(60)]
+    expected = _union_find(names, links)
+    vertices = spark.createDataFrame([(v,) for v in names], "v string")
+    got = dict(
+        (r.v, r.component)
+        for r in G.undirected_components(vertices, spark.createDataFrame(links, "a string, b string")).collect()
+    )
+    assert got == expected
+
+
 def test_components_of_a_chain_and_isolated_vertex(spark):
     vertices = spark.createDataFrame([(v,) for v in "abcdez"], "v string")
     links = spark.createDataFrame([("e", "d"), ("d", "c"), ("c", "b"), ("b", "a")], "a string, b string")

@@ -89,27 +89,60 @@ def merge_edges(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.unionByName(new).distinct()
 
 
-def undirected_components(vertices: DataFrame, links: DataFrame, checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
-    """Connected components by iterated min-label propagation.
+def undirected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Connected components by alternating large-star and small-star rounds.
 
     ``vertices`` has a column ``v`` (any orderable type); ``links`` has ``a, b``
     pairs.  Returns ``v, component``: the least ``v`` reachable from ``v``.
-    Each round joins the labels to both directions of every link and keeps the
-    least label per vertex; the loop ends when no label changes.
+
+    Each round rewires every edge towards the least vertex of a neighbourhood
+    (large star: a vertex's larger neighbours point to its neighbourhood
+    minimum; small star: a vertex and its smaller neighbours point to that
+    minimum), which turns each component into a star around its least vertex
+    in O(log^2 n) rounds, independent of the component's diameter.  A round is
+    a grouped minimum (pre-aggregated per task) and a join; the edge set is
+    checkpointed every round, and the loop stops when a round changes nothing.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("component")).distinct().checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "component")
-        best = offered.unionByName(labels).groupBy("v").agg(F.min("component").alias("component"))
-        if (round_no + 1) % checkpoint_every == 0:
-            best = best.checkpoint(eager=True)
-        changed = best.join(labels.withColumnRenamed("component", "old"), "v").where(F.col("component") != F.col("old"))
-        labels = best
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = _normalized_edges(links.select("a", "b")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        rewired = _small_star(_large_star(edges)).checkpoint(eager=True)
+        unchanged = rewired.exceptAll(edges).isEmpty() and edges.exceptAll(rewired).isEmpty()
+        edges = rewired
+        if unchanged:
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # Every component is now a star around its least vertex.
+    centre = edges.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
+    labels = vertices.select("v").distinct().join(centre, "v", "left")
+    return labels.select("v", F.least(F.col("v"), F.coalesce(F.col("m"), F.col("v"))).alias("component"))
+
+
+def _normalized_edges(links: DataFrame) -> DataFrame:
+    """Distinct undirected edges stored once as ``a > b``; self-loops dropped."""
+    return links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct()
+
+
+def _both_directions(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each vertex's larger neighbours are linked to the minimum of its closed neighbourhood."""
+    both = _both_directions(edges)
+    minimum = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    larger = both.where(F.col("b") > F.col("a")).join(minimum, "a")
+    return _normalized_edges(larger.select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each vertex and its smaller neighbours are linked to the minimum of that set."""
+    minimum = edges.groupBy("a").agg(F.min("b").alias("m"))
+    smaller = edges.join(minimum, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = minimum.select("a", F.col("m").alias("b"))
+    return _normalized_edges(smaller.unionByName(own))
 
 
 def pagerank(
