@@ -261,7 +261,8 @@ def price_stats_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("price").alias("priced"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
+        # Averaged in decimal, rounded to double once: the same answer in any order of rows.
+        F.avg(F.col("price").cast("decimal(38,10)")).cast("double").alias("avg_price"),
     )
 
 
@@ -270,7 +271,7 @@ PRICE_STATS_BY_COUNTRY_SQL = (
     + CURRENT_TOURS_SQL
     + """
 SELECT country, count(*) AS tours, count(price) AS priced, min(price) AS min_price,
-       max(price) AS max_price, avg(price) AS avg_price
+       max(price) AS max_price, CAST(avg(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS avg_price
 FROM current_tours GROUP BY country
 """
 )

@@ -150,7 +150,8 @@ def revenue_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.groupBy("year", "country").agg(
         F.sum("n").alias("purchases"),
         F.sum(F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("priced"),
-        F.sum(F.col("price") * F.col("n")).alias("revenue"),
+        # Summed in decimal, rounded to double once: the same answer in any order of rows.
+        F.sum(F.col("price").cast("decimal(38,10)") * F.col("n")).cast("double").alias("revenue"),
     )
 
 
@@ -159,7 +160,7 @@ REVENUE_BY_COUNTRY_YEAR_SQL = (
     + BOTH_COLLECTIONS_SQL
     + """
 SELECT CAST(year(t.tour_date) AS INTEGER) AS year, r.country, count(*) AS purchases,
-       count(r.price) AS priced, sum(r.price) AS revenue
+       count(r.price) AS priced, CAST(sum(CAST(r.price AS DECIMAL(38,10))) AS DOUBLE) AS revenue
 FROM current_tourists t JOIN current_tours r ON t.tour_id = r.tour_id
 WHERE t.tour_date IS NOT NULL
 GROUP BY 1, 2
