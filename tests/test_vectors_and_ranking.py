@@ -142,3 +142,38 @@ def test_approx_neighbours_with_a_hot_duplicate_vector(spark):
     assert len(hot) == 80 and all(r.distance == 0.0 and r.neighbor_id < 20 for r in hot)
     exact, _, _ = _exact_neighbour_distances(rows)
     assert _recall(got, exact) >= 0.9
+
+
+def test_global_rank_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "name string, s long")
+    assert global_row_number(empty, [F.desc("s"), F.asc_nulls_last("name")]).count() == 0
+
+
+def test_terms_with_fewer_keys_than_size(spark):
+    from tourlake.operators.facets import multi_value_terms, terms
+
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "k string")
+    assert sorted(tuple(r) for r in terms(df, "k", size=20).collect()) == [(1, "a", 2, 0), (2, "b", 1, 0)]
+    lists = spark.createDataFrame([(["x", "x", None],), ([],), (None,), (["y"],)], "v array<string>")
+    assert sorted(tuple(r) for r in multi_value_terms(lists, "v", size=1).collect()) == [(1, "x", 1, 1)]
+
+
+def test_month_histogram_with_a_month_of_null_keys(spark):
+    import datetime as dt
+
+    from tourlake.operators.facets import date_histogram_terms
+
+    df = spark.createDataFrame(
+        [(dt.date(2021, 1, 5), "a"), (dt.date(2021, 2, 5), None), (dt.date(2021, 4, 1), "b"), (None, "c")],
+        "d date, k string",
+    )
+    got = sorted((tuple(r) for r in date_histogram_terms(df, "d", "k", "month", 3).collect()), key=repr)
+    assert got == sorted(
+        [
+            (dt.date(2021, 1, 1), 1, "a", 1, 1, 0),
+            (dt.date(2021, 2, 1), 1, None, 0, None, 0),
+            (dt.date(2021, 3, 1), 0, None, 0, None, 0),
+            (dt.date(2021, 4, 1), 1, "b", 1, 1, 0),
+        ],
+        key=repr,
+    )
