@@ -29,9 +29,9 @@ def _union_find(vertices, links):
     return {v: min(members) for members in groups.values() for v in members}
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return f"{data_dir}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
+def sf(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def _graph_lists(spark, sf):
