@@ -65,23 +65,38 @@ class HashedNgramEncoder:
 
     It needs no model files, so it serves wherever a pretrained sentence
     encoder is unavailable; texts sharing words share n-grams and lie closer.
+    Each distinct n-gram is hashed once per encoder (texts repeat n-grams
+    heavily), and a batch is accumulated in one vectorized step.
     """
 
     def __init__(self, dim: int = 312, n: int = 3, seed: int = 17):
         self.dim, self.n, self.seed = dim, n, seed
+        self._slots: dict[str, tuple[int, float]] = {}
+
+    def _slot(self, gram: str) -> tuple[int, float]:
+        slot = self._slots.get(gram)
+        if slot is None:
+            h = _stable_hash(gram, self.seed)
+            slot = self._slots[gram] = (h % self.dim, 1.0 if (h >> 32) & 1 else -1.0)
+        return slot
 
     def __call__(self, texts: pd.Series) -> np.ndarray:
-        out = np.zeros((len(texts), self.dim), dtype=np.float32)
+        rows: list[int] = []
+        cols: list[int] = []
+        signs: list[float] = []
         for row, text in enumerate(texts):
             if text is None or (isinstance(text, float) and np.isnan(text)):
                 continue
             padded = f" {str(text).lower().replace('ё', 'е')} "
-            grams = [padded[i : i + self.n] for i in range(max(1, len(padded) - self.n + 1))]
-            for g in grams:
-                h = _stable_hash(g, self.seed)
-                out[row, h % self.dim] += 1.0 if (h >> 32) & 1 else -1.0
+            for i in range(max(1, len(padded) - self.n + 1)):
+                col, sign = self._slot(padded[i : i + self.n])
+                rows.append(row)
+                cols.append(col)
+                signs.append(sign)
+        out = np.zeros((len(texts), self.dim), dtype=np.float64)
+        np.add.at(out, (np.asarray(rows, dtype=np.int64), np.asarray(cols, dtype=np.int64)), np.asarray(signs))
         norms = np.linalg.norm(out, axis=1, keepdims=True)
-        return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
+        return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0).astype(np.float32)
 
 
 def _stable_hash(text: str, seed: int) -> int:
