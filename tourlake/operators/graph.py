@@ -104,10 +104,13 @@ def undirected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     checkpointed every round, and the loop stops when a round changes nothing.
     """
     edges = _normalized_edges(links.select("a", "b")).checkpoint(eager=True)
+    size = edges.count()
     for _ in range(max_rounds):
         rewired = _small_star(_large_star(edges)).checkpoint(eager=True)
-        unchanged = rewired.exceptAll(edges).isEmpty() and edges.exceptAll(rewired).isEmpty()
-        edges = rewired
+        # Both edge sets are distinct, so equal sizes and containment mean nothing changed.
+        new_size = rewired.count()
+        unchanged = new_size == size and rewired.exceptAll(edges).isEmpty()
+        edges, size = rewired, new_size
         if unchanged:
             break
     else:
