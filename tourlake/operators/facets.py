@@ -28,6 +28,11 @@ def terms(df: DataFrame, field: str, size: int = 20, key_col: str = "key") -> Da
     counts = df.where(F.col(field).isNotNull()).groupBy(F.col(field).alias(key_col)).agg(
         F.count(F.lit(1)).alias("doc_count")
     )
+    return top_terms(counts, size, key_col)
+
+
+def top_terms(counts: DataFrame, size: int = 20, key_col: str = "key") -> DataFrame:
+    """The terms facet of pre-aggregated ``key, doc_count`` rows (null keys must be removed)."""
     total = counts.agg(F.coalesce(F.sum("doc_count"), F.lit(0))).scalar()
     best = top_k(counts, [F.desc("doc_count"), F.asc(key_col)], size)
     kept = F.sum("doc_count").over(Window.partitionBy())
