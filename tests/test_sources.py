@@ -87,3 +87,16 @@ def test_apply_mapping_coerces_and_rejects(spark):
     assert sorted((r.id, r.field, r.raw_value) for r in rejected.collect()) == [("b", "d", "2021-02-30"), ("c", "p", "125 000")]
     with pytest.raises(ValueError):
         apply_mapping(rows, {"d": "timestamp"})
+
+
+def test_csv_keeps_quotes_commas_newlines_and_spaces(spark, scratch):
+    from tourlake.sources.files import write_csv, write_single_csv
+
+    # Made-up values that a careless CSV writer would mangle.
+    rows = [(1, 'Тур "Звезда", люкс'), (2, "  с пробелами  "), (3, "строка\nвторая"), (4, None), (5, "a\\b")]
+    df = spark.createDataFrame(rows, "`id_тура` long, `название` string")
+    write_csv(df, f"{scratch}/t")
+    write_single_csv(df, f"{scratch}/t.csv")
+    for path in (f"{scratch}/t", f"{scratch}/t.csv"):
+        back = {(int(r["id_тура"]), r["название"]) for r in read_csv_text(spark, path).collect()}
+        assert back == set(rows)
