@@ -123,3 +123,37 @@ def test_node_merge_overwrites_listed_properties_only(spark, tables):
 def test_lookup_with_default(spark, tables):
     labels = dict(rows(vectors.tourist_lookup_with_default(spark, tables)))
     assert labels[3] == "Орлова Вера"
+
+
+def test_reports_over_empty_feeds_have_no_rows_and_stable_columns(spark, tmp_path):
+    from tourlake.plans import graph as graph_plans
+    from tourlake.sources.tables import SCHEMAS
+
+    folder = str(tmp_path / "empty")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    cases = {
+        popularity.popular_tours: ["rank", "name", "sales_count"],
+        facets.tours_per_country: ["rank", "key", "doc_count", "sum_other_doc_count"],
+        facets.purchases_by_year: ["bucket", "doc_count"],
+        facets.sales_by_year_country: ["bucket", "bucket_doc_count", "key", "doc_count", "rank", "sum_other_doc_count"],
+        graph_plans.graph_popular_tours: ["rank", "tour", "sales"],
+    }
+    for job, columns in cases.items():
+        df = job(spark, folder)
+        assert df.columns == columns
+        assert df.count() == 0
+
+
+def test_a_newer_document_without_a_price_clears_it(spark):
+    from tourlake.operators.collections import current_tours
+    from tourlake.sources.tables import TOUR_DOCS
+
+    from tests.fixture_tables import at
+
+    rows = [
+        (1, "Горный маршрут", "Грузия", None, "70000.5", ["гид"], "a", at(1)),
+        (1, "Горный маршрут", "Грузия", None, None, ["гид"], "b", at(2)),
+    ]
+    tours = current_tours(spark.createDataFrame(rows, TOUR_DOCS)).collect()
+    assert [(r.tour_id, r.price) for r in tours] == [(1, None)]
