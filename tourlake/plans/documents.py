@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourlake.functions.validity import is_plain_decimal_or_null, loose_number, plain_decimal
+from tourlake.functions.validity import is_plain_decimal_or_null, iso_date, loose_number, plain_decimal
 from tourlake.operators.collections import (
     as_of,
     current_tourists,
@@ -358,3 +358,30 @@ WITH files AS (
 SELECT tour_id, src_file, loaded_at, previous_price, price, price - previous_price AS change
 FROM ordered WHERE n > 1 AND price IS DISTINCT FROM previous_price
 """
+
+
+def tourist_trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct purchase (tour, trip date) each tourist's valid documents ever named.
+
+    The collection keeps only a tourist's latest document; this keeps all of
+    them.  Rows: ``tourist_id, tour_id, tour_date, files`` (distinct files that
+    named the purchase), ``first_loaded`` and ``last_loaded``.  One grouped
+    pass, pre-aggregated per task, so repeated deliveries cost nothing extra.
+    """
+    docs = valid_tourist_rows(read_table(spark, tables_dir, "tourist_docs"))
+    purchases = docs.where(F.col("tour_id").isNotNull() & F.col("tour_date").isNotNull())
+    return purchases.groupBy("tourist_id", "tour_id", iso_date("tour_date").alias("tour_date")).agg(
+        F.count_distinct("src_file").alias("files"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
+    )
+
+
+TOURIST_TRIP_HISTORY_SQL = r"""
+SELECT tourist_id, tour_id, CAST(tour_date AS DATE) AS tour_date, count(DISTINCT src_file) AS files,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM tourist_docs
+WHERE tour_id IS NOT NULL AND tour_date IS NOT NULL
+  AND regexp_full_match(tour_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(tour_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2, 3
+"""
