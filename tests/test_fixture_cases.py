@@ -157,3 +157,13 @@ def test_a_newer_document_without_a_price_clears_it(spark):
     ]
     tours = current_tours(spark.createDataFrame(rows, TOUR_DOCS)).collect()
     assert [(r.tour_id, r.price) for r in tours] == [(1, None)]
+
+
+def test_trip_history_keeps_replaced_purchases_and_skips_rejected_ones(spark, tables):
+    rows = {(r.tourist_id, r.tour_id, r.tour_date): r.files for r in documents.tourist_trip_history(spark, tables).collect()}
+    # Tourist 1's older document named tour 3; the newer one names tour 1. Both purchases stay.
+    assert rows[(1, 3, dt.date(2021, 5, 5))] == 1 and rows[(1, 1, dt.date(2020, 1, 1))] == 1
+    # Tourist 2's second document has an impossible date and is not a purchase.
+    assert [k for k in rows if k[0] == 2] == [(2, 3, dt.date(2020, 12, 31))]
+    # Tourist 6's file was delivered twice but counts once.
+    assert rows[(6, 2, dt.date(2022, 9, 27))] == 1
