@@ -58,9 +58,7 @@ def repeated_words(words: Column) -> Column:
     )
 
 
-def judge_quality(
-    docs: DataFrame, max_character_distance: float = 0.25, max_word_distance: float = 0.28, min_characters: int = 200, min_words: int = 100
-) -> DataFrame:
+def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): its measures and whether it is kept.
 
     Columns: ``n_words`` (between white space); ``word_chars``; ``n_symbols``;
@@ -68,19 +66,34 @@ def judge_quality(
     ``n_repeat_words``, words inside three-word windows found twice or more;
     ``base_failed`` for texts under 50 words or with over half their words
     repeated; ``character_distance`` and ``word_distance`` to the nearest language;
-    and ``kept``.  A distance counts only from ``min_characters`` and ``min_words``
-    on, because a short text tells little about its shares.
+    and ``kept``.  ``limits`` are those of ``measured_quality``.
 
     Null and empty texts have no words and fail.  Repeated rows are judged each on
     its own; other columns are ignored.
     """
+    return measured_quality(docs, **limits).select("row.doc_id", "quality.*")
+
+
+def keep_natural_texts(docs: DataFrame, **limits: float) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, all columns unchanged."""
+    return measured_quality(docs, **limits).where("quality.kept").select("row.*")
+
+
+def measured_quality(
+    docs: DataFrame, max_character_distance: float = 0.25, max_word_distance: float = 0.28, min_characters: int = 200, min_words: int = 100
+) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row`` with its measures in the struct ``quality``.
+
+    A distance counts only from ``min_characters`` and ``min_words`` on, because a
+    short text tells little about its shares.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
     measured = (
-        docs.select("doc_id", "text", split_words(F.col("text"), SPACES).alias("words"))
+        docs.select(F.struct(*docs.columns).alias("row"), "text", split_words(F.col("text"), SPACES).alias("words"))
         .select(
-            "doc_id", "words",
+            "row", "words",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             count(r"[#*$%&|<>]").alias("n_symbols"),
@@ -111,10 +124,8 @@ def judge_quality(
     natural = ((F.col("n_chars") < min_characters) | (F.col("character_distance") <= max_character_distance)) & (
         (F.col("n_words") < min_words) | (F.col("word_distance") <= max_word_distance)
     )
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & natural).alias("kept"), "character_distance", "word_distance",
-    )
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]
+    return judged.withColumn("kept", ~F.col("base_failed") & natural).select("row", F.struct(*measures).alias("quality"))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
