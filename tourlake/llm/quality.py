@@ -76,7 +76,8 @@ def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
 
 def keep_natural_texts(docs: DataFrame, **limits: float) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, all columns unchanged."""
-    return measured_quality(docs, **limits).where("quality.kept").select("row.*")
+    # A filter would be pushed below the measures and compute them again for each use; a generator isn't.
+    return measured_quality(docs, **limits).select(F.inline(F.when(F.col("quality.kept"), F.array("row"))))
 
 
 def measured_quality(
