@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourlake.llm.tokens import LETTERS_AND_DIGITS, find_words, hash_words, slices
+from tourlake.llm.tokens import LETTERS_AND_DIGITS, find_words, hash_words, small_batches
 from tourlake.llm.words import read_rows
 
 #: Benchmark text that a task holds at a time; a larger benchmark takes several passes over the documents.
@@ -107,10 +107,9 @@ def _frequency(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(len(vocabulary.hashes), np.int64)
-        for batch in batches:
-            for low, high in slices(batch["text"]):
-                _, number = vocabulary.find(hash_words(find_words(batch["text"][low:high], LETTERS_AND_DIGITS)))
-                own += np.bincount(number, minlength=len(own))
+        for batch in small_batches(batches):
+            _, number = vocabulary.find(hash_words(find_words(batch["text"], LETTERS_AND_DIGITS)))
+            own += np.bincount(number, minlength=len(own))
         seen = np.flatnonzero(own)
         yield pa.record_batch({"word": pa.array(seen, pa.int64()), "n": pa.array(own[seen])})
 
@@ -151,32 +150,29 @@ def _mark(marked: DataFrame, docs: DataFrame, windows: Windows, kept: list[str],
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in batches:
-            n_words, n_hit, runs, items = [], [], [], []
-            for low, high in slices(batch["text"]):
-                words = find_words(batch["text"][low:high], LETTERS_AND_DIGITS)
-                start, window = own.occurrences(words, hash_words(words))
-                first, length = start, own.length[window]
-                before = batch["hits"][low:high].to_pylist() if again else []
-                if any(before):
-                    earlier = np.array([(words.first[i] + h["first"], h["length"]) for i, hits in enumerate(before) for h in hits])
-                    first, length = np.concatenate([first, earlier[:, 0]]), np.concatenate([length, earlier[:, 1]])
-                n = len(words.start)
-                hit = np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(first + length, minlength=n + 1))[:n] > 0
-                total = np.concatenate([[0], np.cumsum(hit)])
-                n_words.append(np.diff(words.first))
-                n_hit.append(total[words.first[1:]] - total[words.first[:-1]])
-                found = [set(x) for x in batch["items"][low:high].to_pylist()] if again else [set() for _ in range(high - low)]
-                text = np.searchsorted(words.first, start, "right") - 1
-                for t, item in set(zip(text.tolist(), own.item[window].tolist())):
-                    found[t].add(own.ids[item].as_py())
-                items += [sorted(x, key=lambda i: (i is not None, i or 0)) for x in found]
-                for t, k in enumerate(n_hit[-1]):
-                    edge = np.flatnonzero(np.diff(np.concatenate([[0], hit[words.first[t] : words.first[t + 1]], [0]]))) if k else ()
-                    runs.append([{"first": int(a), "length": int(b - a)} for a, b in zip(edge[::2], edge[1::2])])
-            flat = lambda x: pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64())
-            kind = pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64())]))
-            yield pa.record_batch({c: batch[c] for c in kept} | {"n_words": flat(n_words), "n_hit": flat(n_hit), "hits": pa.array(runs, kind), "items": pa.array(items, pa.list_(pa.int64()))})
+        for batch in small_batches(batches):
+            words = find_words(batch["text"], LETTERS_AND_DIGITS)
+            start, window = own.occurrences(words, hash_words(words))
+            first, length = start, own.length[window]
+            found = [set(x) for x in batch["items"].to_pylist()] if again else [set() for _ in range(len(batch))]
+            if again and any(found):
+                runs = [(words.first[i] + h["first"], h["length"]) for i, hits in enumerate(batch["hits"].to_pylist()) for h in hits]
+                first, length = (np.concatenate([x, y]) for x, y in zip((first, length), np.array(runs).T))
+            n = len(words.start)
+            hit = np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(first + length, minlength=n + 1))[:n] > 0
+            total = np.concatenate([[0], np.cumsum(hit)])
+            text = np.searchsorted(words.first, start, "right") - 1
+            for t, item in set(zip(text.tolist(), own.item[window].tolist())):
+                found[t].add(own.ids[item].as_py())
+            spans = [[] for _ in found]
+            for t in np.flatnonzero(total[words.first[1:]] - total[words.first[:-1]]):
+                edge = np.flatnonzero(np.diff(np.concatenate([[0], hit[words.first[t] : words.first[t + 1]], [0]])))
+                spans[t] = [{"first": int(a), "length": int(b - a)} for a, b in zip(edge[::2], edge[1::2])]
+            yield pa.record_batch({c: batch[c] for c in kept} | {
+                "n_words": pa.array(np.diff(words.first), pa.int64()), "n_hit": pa.array(total[words.first[1:]] - total[words.first[:-1]], pa.int64()),
+                "hits": pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64())]))),
+                "items": pa.array([sorted(x, key=lambda i: (i is not None, i or 0)) for x in found], pa.list_(pa.int64())),
+            })
 
     return marked.mapInArrow(mark, T.StructType(docs.select(*kept).schema.fields + ADDED.fields))
 

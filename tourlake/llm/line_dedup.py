@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourlake.llm.tokens import small_batches
 from tourlake.llm.words import read_rows
 from tourlake.session import scratch_path
 
@@ -59,7 +60,7 @@ def repeated_line_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarr
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros(1 << (bits - 3), np.uint8), np.zeros(1 << (bits - 3), np.uint8)
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, _ = _keys_by_text(batch["text"], min_chars)
             at = _positions(keys, bits)
             # Keys repeated inside this batch aren't in the filter yet, so they are found by sorting.
@@ -118,13 +119,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, f
     repeated = spark.sparkContext.broadcast(repeated_line_filter(docs, min_chars, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, text = _keys_by_text(batch["text"], min_chars)
             likely = pa.array(_holds(repeated.value, _positions(keys, filter_bits)))
             yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(text)).filter(likely), "key": keys.filter(likely)})
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines, keys, parent = _lines(batch["text"])
             counts = np.bincount(parent, minlength=len(batch))
             first = np.concatenate([[0], np.cumsum(counts)])

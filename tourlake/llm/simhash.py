@@ -17,39 +17,36 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourlake.llm.tokens import VISIBLE, find_words, slices
+from tourlake.llm.tokens import VISIBLE, find_words, small_batches
 from tourlake.llm.words import read_rows
 from tourlake.operators.graph import undirected_components
 from tourlake.session import scratch_path
 
 #: Shingles whose bits are counted at a time, and runs of candidates compared pair by pair.
-CHUNK, SMALL_RUN = 1 << 18, 16
+CHUNK, SMALL_RUN = 1 << 16, 16
 
 
 def fingerprints(texts: pa.Array, size: int) -> np.ndarray:
     """The SimHash of each text over all its shingles of ``size`` words."""
-    out = []
-    for low, high in slices(texts):
-        words = find_words(texts[low:high], VISIBLE)
-        counts = np.diff(words.first)
-        # One space between words and none elsewhere, so that each shingle is one run of bytes.
-        length = words.end - words.start + 1
-        end = np.cumsum(length)
-        spaced = np.full(int(end[-1]) if len(end) else 0, 32, np.uint8)
-        spaced[np.arange(len(spaced)) - np.repeat(np.arange(len(end)), length) < np.repeat(end - np.arange(len(end)) - 1, length)] = words.data[words.data != 0]
-        n = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
-        text = np.repeat(np.arange(len(n)), n)
-        first = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n) + words.first[text]
-        last = first + np.minimum(counts, size)[text] - 1
-        data, digest, bits = spaced.tobytes(), xxhash.xxh64_intdigest, np.zeros((len(n), 64), np.int64)
-        for at in range(0, len(text), CHUNK):
-            own = slice(at, at + CHUNK)
-            ranges = zip((end[first[own]] - length[first[own]]).tolist(), (end[last[own]] - 1).tolist())
-            hashes = np.array([digest(data[a:b], 42) for a, b in ranges], ">u8")
-            starts = np.flatnonzero(np.diff(text[own], prepend=-1))
-            bits[text[own][starts]] += np.add.reduceat(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), starts, axis=0, dtype=np.int64)
-        out.append(np.packbits(2 * bits > n[:, None], axis=1).view(">u8").ravel().astype(np.uint64))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    words = find_words(texts, VISIBLE)
+    counts = np.diff(words.first)
+    # One space between words and none elsewhere, so that each shingle is one run of bytes.
+    length = words.end - words.start + 1
+    end = np.cumsum(length)
+    spaced = np.full(int(end[-1]) if len(end) else 0, 32, np.uint8)
+    spaced[np.arange(len(spaced)) - np.repeat(np.arange(len(end)), length) < np.repeat(end - np.arange(len(end)) - 1, length)] = words.data[words.data != 0]
+    n = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    text = np.repeat(np.arange(len(n)), n)
+    first = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n) + words.first[text]
+    last = first + np.minimum(counts, size)[text] - 1
+    data, digest, bits = spaced.tobytes(), xxhash.xxh64_intdigest, np.zeros((len(n), 64), np.int64)
+    for at in range(0, len(text), CHUNK):
+        own = slice(at, at + CHUNK)
+        ranges = zip((end[first[own]] - length[first[own]]).tolist(), (end[last[own]] - 1).tolist())
+        hashes = np.array([digest(data[a:b], 42) for a, b in ranges], ">u8")
+        starts = np.flatnonzero(np.diff(text[own], prepend=-1))
+        bits[text[own][starts]] += np.add.reduceat(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), starts, axis=0, dtype=np.int64)
+    return np.packbits(2 * bits > n[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _links(keys: np.ndarray, values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +128,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> D
     path = scratch_path(spark, "fingerprints")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "f": pa.array(fingerprints(batch["text"], shingle).view(np.int64))})
 
     docs.select("doc_id", "text").mapInArrow(digest, docs.select("doc_id").schema.add("f", "long")).write.parquet(f"{path}/documents")
