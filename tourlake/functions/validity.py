@@ -7,6 +7,8 @@ jobs route such rows to a quarantine instead of the collection.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,13 @@ def loose_number(c: Column | str) -> Column:
     """Lenient text-to-float: trims white space, accepts an exponent, never raises."""
     trimmed = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
     return F.when(trimmed.rlike(LOOSE_NUMBER_TEXT), trimmed.try_cast("double"))
+
+
+def in_decimal(column: str, total: Callable[[Column], Column]) -> Column:
+    """``total`` of a double column, computed in decimal: the same answer in any order of rows.
+
+    A group with a value too large for that is computed in double instead.
+    """
+    value, limit = F.col(column), F.lit(1e15)
+    exact = total(F.when(F.abs(value) < limit, value.cast("decimal(38,10)")))
+    return F.when(F.max(F.abs(value)) < limit, exact.cast("double")).otherwise(total(value))

@@ -135,7 +135,8 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each vertex's larger neighbours are linked to the minimum of its closed neighbourhood."""
     both = _both_directions(edges)
-    minimum = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Checkpointed, so that both sides are plain shuffles and the centre of a large component can be split.
+    minimum = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
     larger = both.where(F.col("b") > F.col("a")).join(minimum, "a")
     return _normalized_edges(larger.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
@@ -148,72 +149,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized_edges(smaller.unionByName(own))
 
 
-def pagerank(
-    vertices: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    max_rounds: int = 500,
-    checkpoint_every: int = 5,
-) -> DataFrame:
-    """PageRank by power iteration over ``vertices.v`` and directed ``links`` ``src -> dst``.
-
-    Parallel links add weight; the rank of vertices without out-links is spread
-    evenly over all vertices.  Iterates until no rank changes by more than
-    ``tolerance`` of its value, which bounds the remaining error by about
-    ``tolerance * damping / (1 - damping)`` relative.  Each round is one job:
-    the new ranks are cached and measured in the same pass (dangling mass and
-    largest change); every ``checkpoint_every`` rounds they are checkpointed
-    to cut the lineage.
+def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
+    """PageRank over ``vertices.v`` and directed ``links`` ``src -> dst``; the ranks add up to 1.
+
+    Parallel links add weight.  The rank of vertices without out-links is spread
+    evenly over all vertices, which only scales every rank alike; so it is left out
+    of the rounds and the ranks are normalised at the end.  Rounds stop when no rank
+    changes by more than ``tolerance`` of its value: on a graph one hop deep after
+    two.  The ranks are checkpointed every round.
     """
-    n = vertices.count()
-    if n == 0:
-        return vertices.select("v", F.lit(0.0).alias("rank"))
     weights = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    # Edges are hash-partitioned by source once; the checkpoint keeps that layout, so each
-    # round joins the ranks to them without shuffling the edge table again.
-    share = (
-        weights.join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
-        .repartition("src")
-        .checkpoint(eager=True)
-    )
-    has_out = out.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    ranks = (
-        vertices.select("v")
-        .join(has_out, "v", "left")
-        .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint(eager=True)
-    )
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        flow = (
-            share.join(ranks.select(F.col("v").alias("src"), F.col("rank").alias("r")), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.sum(F.col("r") * F.col("share")).alias("inflow"))
-        )
-        new = ranks.join(flow, "v", "left").select(
-            "v",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("_previous"),
-        )
-        new = new.checkpoint(eager=True) if round_no % checkpoint_every == 0 else new.persist()
-        stats = new.agg(
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-            F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank")).alias("worst"),
-        ).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if round_no % checkpoint_every else None
+    share = weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")).checkpoint()
+    ranks = vertices.select("v", F.lit(1.0).alias("rank")).checkpoint()
+    for _ in range(max_rounds):
+        flow = share.join(ranks, F.col("src") == F.col("v")).groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+        new = ranks.join(flow, F.col("v") == F.col("dst"), "left").select(
+            "v", (1 + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"), F.col("rank").alias("_previous")
+        ).checkpoint()
+        change = new.agg(F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank"))).first()[0]
         ranks = new.drop("_previous")
-        dangling = stats["dangling"]
-        if stats["worst"] is None or stats["worst"] <= tolerance:
+        if change is None or change <= tolerance:
             break
-    return ranks.select("v", "rank")
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("v", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def co_purchase_top(pairs: DataFrame, k: int = 5, max_partners: int = 1000) -> DataFrame:

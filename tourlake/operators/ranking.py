@@ -63,5 +63,5 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
         ).alias("_offset"),
     )
     ranked = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    rank = (F.col("_offset") + position + 1).cast("int").alias(rank_col)
+    rank = (F.col("_offset") + position + 1).alias(rank_col)
     return ranked.select(*[c for c in df.columns], rank)

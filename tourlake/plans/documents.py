@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourlake.functions.validity import is_plain_decimal_or_null, iso_date, loose_number, plain_decimal
+from tourlake.functions.validity import in_decimal, is_plain_decimal_or_null, iso_date, loose_number, plain_decimal
 from tourlake.operators.collections import (
     as_of,
     current_tourists,
@@ -119,7 +119,7 @@ def tour_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_tour = numbered.groupBy("tour_id").agg(
         F.min("_pos").alias("_first"),
         F.max(F.when(F.col("valid"), F.struct("loaded_at", "src_file"))).alias("_newest_valid"),
-    )
+    ).checkpoint()  # so that both sides are plain shuffles and a tour with very many versions can be split
     arrival = F.struct("loaded_at", "src_file")
     return numbered.join(per_tour, "tour_id").select(
         "tour_id",
@@ -178,8 +178,13 @@ TOURIST_LOOKUP_SQL = "WITH" + CURRENT_TOURISTS_SQL + "\nSELECT * FROM current_to
 
 
 def fetch_sample_documents(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    """The ``n`` current tourists with the smallest ids, for inspection."""
-    return inputs.tourists(spark, tables_dir).orderBy("tourist_id").limit(n)
+    """The ``n`` current tourists with the smallest ids, for inspection.
+
+    The ids are chosen first, so that only their documents are gathered whole.
+    """
+    docs = valid_tourist_rows(read_table(spark, tables_dir, "tourist_docs"))
+    first = docs.select("tourist_id").distinct().orderBy("tourist_id").limit(n)
+    return current_tourists(docs.join(F.broadcast(first), "tourist_id", "left_semi")).orderBy("tourist_id")
 
 
 FETCH_SAMPLE_DOCUMENTS_SQL = (
@@ -261,8 +266,7 @@ def price_stats_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("price").alias("priced"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        # Averaged in decimal, rounded to double once: the same answer in any order of rows.
-        F.avg(F.col("price").cast("decimal(38,10)")).cast("double").alias("avg_price"),
+        in_decimal("price", F.avg).alias("avg_price"),
     )
 
 

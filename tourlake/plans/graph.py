@@ -212,14 +212,14 @@ def graph_import(
         refuse_overwriting_inputs(nodes, target)
         refuse_overwriting_inputs(old_edges, target)
     purchases = _purchase_edges(spark, tables_dir)
+    if undated == "fail" and not G.matched_edges(nodes, purchases.where(F.col("trip_date").isNull())).isEmpty():
+        raise ValueError("a purchase with both graph ends has no trip date; nothing was written")
     # Stage the merged nodes once; the edge checks and the final table read the staged copy.
     staged = scratch_path(spark, "graph-nodes")
     nodes.write.parquet(staged)
     merged = spark.read.schema(nodes.schema).parquet(staged)
     matched = G.matched_edges(merged, purchases)
     missing_date = matched.where(F.col("trip_date").isNull())
-    if undated == "fail" and not missing_date.isEmpty():
-        raise ValueError("a purchase with both graph ends has no trip date; nothing was written")
     dated = matched.where(F.col("trip_date").isNotNull())
     edges = G.merge_edges(old_edges, dated.select("src_id", "dst_id", "trip_date"))
     merged.write.mode("overwrite").parquet(targets["graph_nodes"])

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourlake.functions.validity import in_decimal
 from tourlake.operators.ranking import global_row_number, top_k_per_group
 from tourlake.operators.relational import sales_by
 from tourlake.plans import inputs
 from tourlake.plans.collections_sql import BOTH_COLLECTIONS_SQL
+from tourlake.session import work_dir
 
 
 def sales_order() -> list:
@@ -23,7 +25,7 @@ def sales_order() -> list:
 
 def rank_popularity(sales: DataFrame) -> DataFrame:
     """``rank, name, sales_count`` over all names, 1 for the best seller."""
-    return global_row_number(sales, sales_order()).select("rank", "name", "sales_count")
+    return global_row_number(sales, sales_order()).select(F.col("rank").cast("int").alias("rank"), "name", "sales_count")
 
 
 def popular_tours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,9 +103,10 @@ SELECT country, rank, name, sales_count FROM (
 
 def tours_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current tours that no current tourist document names (an anti join)."""
-    sold = inputs.tourists(spark, tables_dir, ["tour_id"]).where(F.col("tour_id").isNotNull())
+    # One row for each tour sold: a tour with a large share of all sales is no hot key.
+    sold = inputs.tourists(spark, tables_dir, ["tour_id"]).where(F.col("tour_id").isNotNull()).select("tour_id").distinct()
     tours = inputs.tours(spark, tables_dir, ["name", "country"])
-    return tours.join(sold.select("tour_id"), "tour_id", "left_anti").select("tour_id", "name", "country")
+    return tours.join(sold, "tour_id", "left_anti").select("tour_id", "name", "country")
 
 
 TOURS_NEVER_SOLD_SQL = (
@@ -119,7 +122,9 @@ WHERE NOT EXISTS (SELECT 1 FROM current_tourists t WHERE t.tour_id = r.tour_id)
 def dangling_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current tourists whose purchase joins no current tour, with the reason."""
     tourists = inputs.tourists(spark, tables_dir, ["tour_id"])
-    known = inputs.tours(spark, tables_dir, ["tour_id"])
+    work_dir(spark)
+    # Checkpointed, so that both sides are plain shuffles and a very common tour can be split.
+    known = inputs.tours(spark, tables_dir, ["tour_id"]).checkpoint()
     unmatched = tourists.join(known, "tour_id", "left_anti")
     reason = F.when(F.col("tour_id").isNull(), F.lit("missing_tour_id")).otherwise(F.lit("unknown_tour"))
     return unmatched.select("tourist_id", "tour_id", reason.alias("reason"))
@@ -150,8 +155,7 @@ def revenue_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.groupBy("year", "country").agg(
         F.sum("n").alias("purchases"),
         F.sum(F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("priced"),
-        # Summed in decimal, rounded to double once: the same answer in any order of rows.
-        F.sum(F.col("price").cast("decimal(38,10)") * F.col("n")).cast("double").alias("revenue"),
+        in_decimal("price", lambda price: F.sum(price * F.col("n"))).alias("revenue"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.operators import vectors as V
+from tourlake.operators.collections import current_tourists
 from tourlake.operators.relational import label_with_default
 from tourlake.plans import inputs
 from tourlake.plans.collections_sql import CURRENT_TOURISTS_SQL
@@ -47,12 +48,16 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.tourists(spark, tables_dir, ["tourist_name"])
 
 
+def _named(spark: SparkSession, tables_dir: str, nearest: DataFrame) -> DataFrame:
+    """The few ``nearest`` tourists with their current names; only their documents are gathered."""
+    docs = read_table(spark, tables_dir, "tourist_docs").join(F.broadcast(nearest.select("tourist_id")), "tourist_id", "left_semi")
+    labelled = label_with_default(nearest, current_tourists(docs, ["tourist_name"]), "tourist_id", "tourist_name")
+    return labelled.select("rank", "tourist_id", "distance", "tourist_name")
+
+
 def similar_tourists(spark: SparkSession, tables_dir: str, probe_id: int = 1, k: int = 4) -> DataFrame:
     """The ``k`` tourists nearest ``probe_id`` by name embedding (probe included), with names."""
-    nearest = V.nearest_to_probe(_vectors(spark, tables_dir), "tourist_id", probe_id, k)
-    # The k nearest are a bounded table: broadcast them into the label lookup.
-    labelled = label_with_default(F.broadcast(nearest), _labels(spark, tables_dir), "tourist_id", "tourist_name")
-    return labelled.select("rank", "tourist_id", "distance", "tourist_name")
+    return _named(spark, tables_dir, V.nearest_to_probe(_vectors(spark, tables_dir), "tourist_id", probe_id, k))
 
 
 SIMILAR_TOURISTS_SQL = (
@@ -92,12 +97,16 @@ FROM tourist_vectors v LEFT JOIN current_tourists c USING (tourist_id)
 def store_vectors(vectors: DataFrame, path: str, key: str = "tourist_id") -> DataFrame:
     """Check a vector table (no nulls, one length, unique ids) and replace the table at ``path``.
 
-    Nothing is written when a check fails, so the old table stays in place.
+    The rows are computed once and staged; when a check fails, the old table stays in place.
     """
-    V.check_vectors(vectors, key)
+    spark = vectors.sparkSession
     refuse_overwriting_inputs(vectors, path)
-    vectors.select(key, "embedding").write.mode("overwrite").parquet(path)
-    return vectors.sparkSession.read.parquet(path)
+    staging = scratch_path(spark, "staged-vectors")
+    vectors.select(key, "embedding").write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    V.check_vectors(staged, key)
+    staged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_tourist_vectors(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -133,9 +142,7 @@ def similar_tourists_from_names(
     """The whole similarity job: embed current names, store the vectors, find and label the k nearest."""
     embedded = embed_tourist_names(spark, tables_dir, encoder_factory)
     stored = store_vectors(embedded, out_path or scratch_path(spark, "name-vectors"))
-    nearest = V.nearest_to_probe(stored, "tourist_id", probe_id, k)
-    labelled = label_with_default(F.broadcast(nearest), _labels(spark, tables_dir), "tourist_id", "tourist_name")
-    return labelled.select("rank", "tourist_id", "distance", "tourist_name")
+    return _named(spark, tables_dir, V.nearest_to_probe(stored, "tourist_id", probe_id, k))
 
 
 def approx_nearest_tourists(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:

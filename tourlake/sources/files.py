@@ -7,7 +7,6 @@ every column as text.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,16 +85,20 @@ def refuse_overwriting_inputs(df: DataFrame, target: str) -> None:
     Overwriting a table that the same plan reads deletes the data before it is
     read; the job must write a new location instead.
     """
-    root = _local_form(target.rstrip("/"))
-    for f in df.inputFiles():
-        name = _local_form(f)
-        if name == root or name.startswith(root + "/"):
+    spark = df.sparkSession
+    root = _qualified(spark, target)
+    uri = spark.sparkContext._jvm.java.net.URI
+    # Spark reports inputs as encoded URIs; one file stands for all of its folder.
+    for name in {f.rpartition("/")[0]: f for f in df.inputFiles()}.values():
+        found = _qualified(spark, uri(name))
+        if found == root or found.startswith(root + "/"):
             raise ValueError(f"refusing to overwrite {target}: the job reads it")
 
 
-def _local_form(path: str) -> str:
-    """``file:`` URIs and plain paths of the same local file compare equal."""
-    return re.sub(r"^file:/*", "/", path)
+def _qualified(spark: SparkSession, path) -> str:
+    """The full form of a path or URI, the same however it was written: scheme, authority and decoded path."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")
 
 
 def read_json_documents(

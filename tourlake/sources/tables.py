@@ -63,6 +63,15 @@ BOUGHT_EDGES = T.StructType(
     ]
 )
 
+DOCUMENT_FILES = T.StructType(
+    [
+        T.StructField("src_file", T.StringType()),
+        T.StructField("collection", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 STOP_TERMS = T.StructType(
     [
         T.StructField("term", T.StringType()),
@@ -76,6 +85,7 @@ SCHEMAS = {
     "tourist_vectors": TOURIST_VECTORS,
     "graph_nodes": GRAPH_NODES,
     "bought_edges": BOUGHT_EDGES,
+    "document_files": DOCUMENT_FILES,
     "stop_terms": STOP_TERMS,
 }
 

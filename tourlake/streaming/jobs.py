@@ -101,15 +101,16 @@ def stream_documents_per_hour(
 def stream_late_document_quarantine(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Divert documents loaded more than one hour after they were sent to a review table."""
+    """Divert documents loaded more than one hour after they were sent to a review table.
+
+    Files may land in any order, so there is no watermark: each late row is kept, and
+    copies of a file become one row when the table is read.
+    """
     state = _state(spark, state_dir, "stream-late")
     feed = read_feed(spark, feed_glob(tables_dir, "tourist_docs"), "tourist_docs", max_files_per_trigger)
     delay = F.unix_micros("loaded_at") - F.unix_micros("sent_at")
     late = (
         feed.where(delay > F.lit(3600 * 1_000_000))
-        # Copies of a file are identical rows, so they share loaded_at and fall in one watermark span.
-        .withWatermark("loaded_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["src_file"])
         .select(
             "src_file",
             "tourist_id",
