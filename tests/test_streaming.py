@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tourlake.operators.collections import current_tourists, current_tours, tourist_rejects
+from tourlake.plans import graph
 from tourlake.sources.tables import SCHEMAS, read_table
 from tourlake.streaming import ingest as I
 from tourlake.streaming import jobs as streams
@@ -94,3 +96,25 @@ def test_hourly_windows_stay_within_the_lateness_bounds(spark, data_dir, tmp_pat
     assert set(got) <= set(upper)
     for start, n in upper.items():
         assert lower.get(start, 0) <= got.get(start, 0) <= n
+
+
+def test_streamed_reports_equal_batch_reports(spark, data_dir, tmp_path):
+    sf = f"{data_dir}/sf0.001"
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    current = [r for r in current_tourists(read_table(spark, sf, "tourist_docs")).collect()]
+    countries = sorted(((c is None, -n, c) for c, n in Counter(r.country for r in current).items() if c is not None))[:20]
+    facet = rows(streams.stream_tourist_country_facet(spark, sf, str(tmp_path / "facet")))
+    assert {(c, -n) for _, n, c in countries} <= {r[1:3] for r in facet}
+    tours = {r.tour_id: r.name for r in current_tours(read_table(spark, sf, "tour_docs")).collect()}
+    sales = Counter(tours[r.tour_id] for r in current if r.tour_id in tours)
+    best = sorted(sales.items(), key=lambda x: (-x[1], x[0] is None, x[0]))[:5]
+    assert rows(streams.stream_popular_tours(spark, sf, str(tmp_path / "popular"))) == [(i, name, n) for i, (name, n) in enumerate(best, 1)]
+    years = Counter(r.tour_date.year for r in current if r.tour_date)
+    by_year = streams.stream_sales_by_year_country(spark, sf, str(tmp_path / "years"))
+    assert set(years.values()) <= {v for r in by_year.collect() for v in tuple(r)}
+
+
+def test_streamed_tourist_nodes_take_the_newest_name(spark, data_dir, tmp_path):
+    sf, state = f"{data_dir}/sf0.001", str(tmp_path / "state")
+    streams.stream_graph_edges(spark, sf, state)
+    assert _set(streams.streamed_tourist_nodes(spark, sf, state)) == _set(graph.merge_tourist_nodes(spark, sf))

@@ -1,15 +1,8 @@
 """Streaming ingest of the raw feeds into the keyed collections.
 
 Two queries share the feed.  Rejected rows go to a quarantine through the
-exactly-once file sink.  Valid rows feed a stateful aggregation that keeps,
-per key, the document greatest by ``(loaded_at, src_file)`` in the state
-store; in update mode each micro-batch emits only the keys whose document
-changed, and those rows are appended to a change log.  A late-arriving older
-document never beats the stored one, so it produces no change.
-
-The collection is the change log reduced to the newest row per key (merge on
-read); ``compact`` writes that as a plain table.  This keeps every micro-batch
-proportional to its own size, not to the size of the collection.
+exactly-once file sink.  Valid rows are merged, micro-batch by micro-batch, into the
+stored collection, where the document greatest by ``(loaded_at, src_file)`` stays.
 """
 
 from __future__ import annotations
@@ -18,12 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tourlake.functions.validity import is_iso_date_or_null, is_plain_decimal_or_null, iso_date, plain_decimal
 from tourlake.operators.collections import ARRIVAL_ORDER, TOUR_COLUMNS, TOURIST_COLUMNS, latest_per_key
-from tourlake.sources.files import refuse_overwriting_inputs
 from tourlake.sources.tables import SCHEMAS
-from tourlake.streaming.common import batch_log_writer, read_feed, read_log, run_to_completion
+from tourlake.streaming.common import read_feed, run_to_completion
+from tourlake.streaming.tables import read_current, upsert_batches
 
 
 @dataclass(frozen=True)
@@ -50,10 +44,9 @@ TOURISTS = Collection("tourist_docs", "tourist_id", TOURIST_COLUMNS, "tour_date"
 TOURS = Collection("tour_docs", "tour_id", TOUR_COLUMNS, "price")
 
 
-def _log_schema(spec: Collection) -> str:
-    fields = {f.name: f.dataType.simpleString() for f in SCHEMAS[spec.feed].fields}
-    cols = [spec.key, *ARRIVAL_ORDER, *[c for c in spec.columns if c != spec.key]]
-    return ", ".join(f"{c} {fields[c]}" for c in cols) + ", batch int"
+def _stored_schema(spec: Collection) -> T.StructType:
+    """The stored columns as the feed has them, with the order of arrival."""
+    return T.StructType([SCHEMAS[spec.feed][c] for c in (spec.key, *ARRIVAL_ORDER, *[c for c in spec.columns if c != spec.key])])
 
 
 def ingest_stream(
@@ -78,26 +71,17 @@ def ingest_stream(
         f"{state_dir}/checkpoints/quarantine",
         once,
     )
-    carried = [c for c in spec.columns if c != spec.key]
-    newest = F.max(F.struct(*ARRIVAL_ORDER, *carried)).alias("_doc")
-    changes = (
-        feed.where(spec.valid())
-        .groupBy(spec.key)
-        .agg(newest)
-        .select(spec.key, *[F.col("_doc")[c].alias(c) for c in (*ARRIVAL_ORDER, *carried)])
-    )
     run_to_completion(
-        changes.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{state_dir}/changes")),
-        f"{state_dir}/checkpoints/changes",
+        feed.where(spec.valid()).writeStream.foreachBatch(upsert_batches(f"{state_dir}/collection", spec.key, spec.columns)),
+        f"{state_dir}/checkpoints/collection",
         once,
     )
 
 
 def collection(spark: SparkSession, spec: Collection, state_dir: str) -> DataFrame:
-    """The collection as of the last completed micro-batch: the newest change per key."""
-    log = read_log(spark, f"{state_dir}/changes", _log_schema(spec))
-    latest = latest_per_key(log, spec.key, list(spec.columns))
-    return latest.withColumn(spec.field, spec.coerce()).select(*spec.columns)
+    """The stored collection as of the last complete micro-batch."""
+    stored = read_current(spark, f"{state_dir}/collection", _stored_schema(spec))
+    return stored.withColumn(spec.field, spec.coerce()).select(*spec.columns)
 
 
 def quarantine(spark: SparkSession, spec: Collection, state_dir: str) -> DataFrame:
@@ -106,11 +90,3 @@ def quarantine(spark: SparkSession, spec: Collection, state_dir: str) -> DataFra
     schema = f"src_file string, {spec.key} bigint, field string, raw_value {fields[spec.field]}, loaded_at timestamp"
     rows = spark.read.schema(schema).parquet(f"{state_dir}/quarantine")
     return latest_per_key(rows, "src_file", [spec.key, "field", "raw_value", "loaded_at"], order=())
-
-
-def compact(spark: SparkSession, spec: Collection, state_dir: str, target: str) -> DataFrame:
-    """Write the current collection as a plain table at ``target`` and read it back."""
-    current = collection(spark, spec, state_dir)
-    refuse_overwriting_inputs(current, target)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)

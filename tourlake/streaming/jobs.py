@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tourlake.functions.dates import utc_day
 from tourlake.functions.validity import is_iso_date_or_null, iso_date
@@ -20,9 +21,10 @@ from tourlake.operators.ranking import top_k
 from tourlake.operators.relational import sales_by
 from tourlake.plans import inputs
 from tourlake.session import scratch_path
-from tourlake.sources.tables import read_table
+from tourlake.sources.tables import SCHEMAS, read_table
 from tourlake.streaming import ingest as I
 from tourlake.streaming.common import batch_log_writer, feed_glob, read_feed, read_log, run_to_completion
+from tourlake.streaming.tables import read_current, upsert_batches
 
 
 def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
@@ -145,6 +147,7 @@ def stream_daily_arrivals(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.sum("invalid").alias("invalid")).write.mode(
             "overwrite"
         ).parquet(f"{state}/counts/batch={batch_id}")
@@ -152,6 +155,7 @@ def stream_daily_arrivals(
         batch.select("day", "tourist_id").distinct().write.mode("overwrite").parquet(
             f"{state}/tourists/batch={batch_id}"
         )
+        batch.unpersist()
 
     run_to_completion(daily.writeStream.foreachBatch(per_batch), f"{state}/checkpoints/daily")
     counts = read_log(spark, f"{state}/counts", "day date, rows bigint, invalid bigint, batch int").groupBy("day").agg(
@@ -171,8 +175,9 @@ def stream_graph_edges(
 ) -> DataFrame:
     """Merge purchase edges into the graph as tourist documents arrive.
 
-    Each micro-batch appends the Tourist node names of its newest documents and
-    its new edges (valid date, tour end among Tour nodes or current tours).
+    Each micro-batch merges its tourists' newest names into the stored Tourist nodes
+    (``streamed_tourist_nodes`` reads them) and appends its new edges (valid date,
+    tour end among Tour nodes or current tours).
     Edges accumulate; the result is the stored edges plus all appended ones,
     each distinct edge once, so redelivery and restarts add nothing.
     """
@@ -186,12 +191,11 @@ def stream_graph_edges(
         .distinct()
     )
 
+    merge_names = upsert_batches(f"{state}/tourist_nodes", "tourist_id", ["tourist_name"])
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(is_iso_date_or_null("tour_date"))
-        names = latest_per_key(valid, "tourist_id", ["tourist_name"])
-        names.select(F.col("tourist_id").cast("string").alias("node_id"), F.col("tourist_name").alias("name")).write.mode(
-            "overwrite"
-        ).parquet(f"{state}/tourist_nodes/batch={batch_id}")
+        valid = batch.where(is_iso_date_or_null("tour_date")).persist()
+        merge_names(valid, batch_id)
         edges = valid.where(F.col("tour_id").isNotNull() & F.col("tour_date").isNotNull()).select(
             F.col("tourist_id").cast("string").alias("src_id"),
             F.col("tour_id").cast("string").alias("dst_id"),
@@ -199,12 +203,21 @@ def stream_graph_edges(
         )
         kept = edges.join(known_tours, "dst_id", "left_semi").distinct()
         kept.select("src_id", "dst_id", "trip_date").write.mode("overwrite").parquet(f"{state}/edges/batch={batch_id}")
+        valid.unpersist()
 
     run_to_completion(feed.writeStream.foreachBatch(per_batch), f"{state}/checkpoints/edges")
     added = read_log(spark, f"{state}/edges", "src_id string, dst_id string, trip_date string, batch int")
     return G.merge_edges(read_table(spark, tables_dir, "bought_edges"), added.select("src_id", "dst_id", "trip_date"))
 
 
+def streamed_tourist_nodes(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """The Tourist nodes (node_id, name) with the names that ``stream_graph_edges`` has merged."""
+    fields = SCHEMAS["tourist_docs"]
+    names = read_current(spark, f"{state_dir.rstrip('/')}/tourist_nodes", T.StructType([fields[c] for c in ("tourist_id", "loaded_at", "src_file", "tourist_name")]))
+    fresh = names.select(F.col("tourist_id").cast("string").alias("node_id"), F.col("tourist_name").alias("name"))
+    return G.merge_nodes(G.nodes_of(read_table(spark, tables_dir, "graph_nodes"), G.TOURIST), fresh, "node_id", ["name"]).select("node_id", "name")
+
+
 # With the whole feed in one micro-batch nothing is late, so every row counts.
 DOCUMENTS_PER_HOUR_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start, count(*) AS documents
