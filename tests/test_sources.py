@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from tests.fixture_tables import write_fixture_tables
 from tourlake.operators.collections import upsert
 from tourlake.plans import documents, exports
-from tourlake.sources.files import read_csv_text, read_json_documents, refuse_overwriting_inputs
-from tourlake.sources.tables import TOURIST_DOCS, create_collection, scan_collection
+from tourlake.sources.files import read_csv_text, refuse_overwriting_inputs
+from tourlake.sources.tables import TOURIST_DOCS, create_collection
 
 JSON_DOCUMENT = T.StructType(
     [
@@ -36,7 +36,7 @@ def test_json_export_round_trips(spark, tables, scratch):
     out = f"{scratch}/json"
     exported = documents.export_json_documents(spark, tables, out)
     assert all("\\u" not in r.document for r in exported.collect())
-    back = read_json_documents(spark, out, JSON_DOCUMENT)
+    back = spark.read.schema(JSON_DOCUMENT).option("mode", "FAILFAST").json(out)
     collection = documents.ingest_tourists(spark, tables, f"{scratch}/c", f"{scratch}/q")
     assert {tuple(r) for r in back.collect()} == {tuple(r) for r in collection.collect()}
 
@@ -62,7 +62,7 @@ def test_empty_collection_and_upsert(spark, scratch):
          (1, "Ким Юлия", "2022-01-01", 2, None, None, None, "b", dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 3))],
         TOURIST_DOCS,
     )
-    merged = upsert(scan_collection(spark, f"{scratch}/tourists", TOURIST_DOCS), batch, "tourist_id")
+    merged = upsert(spark.read.schema(TOURIST_DOCS).parquet(f"{scratch}/tourists"), batch, "tourist_id")
     assert [r.tour_id for r in merged.collect()] == [2]
     assert [r.tour_id for r in upsert(merged, batch, "tourist_id").collect()] == [2]
 
@@ -74,21 +74,6 @@ def test_refuses_to_overwrite_its_input(spark, tables):
     refuse_overwriting_inputs(docs, f"{tables}/elsewhere.parquet")
 
 
-def test_apply_mapping_coerces_and_rejects(spark):
-    from tourlake.operators.collections import apply_mapping
-
-    # Made-up rows: one good, one with an impossible date, one with a spaced price.
-    rows = spark.createDataFrame(
-        [("a", "2021-02-28", "10.5"), ("b", "2021-02-30", "1"), ("c", None, "125 000")],
-        "id string, d string, p string",
-    )
-    accepted, rejected = apply_mapping(rows, {"id": "keyword", "d": "date", "p": "double"})
-    assert [tuple(r) for r in accepted.collect()] == [("a", dt.date(2021, 2, 28), 10.5)]
-    assert sorted((r.id, r.field, r.raw_value) for r in rejected.collect()) == [("b", "d", "2021-02-30"), ("c", "p", "125 000")]
-    with pytest.raises(ValueError):
-        apply_mapping(rows, {"d": "timestamp"})
-
-
 def test_csv_keeps_quotes_commas_newlines_and_spaces(spark, scratch):
     from tourlake.sources.files import write_csv, write_single_csv
 

@@ -177,3 +177,20 @@ def test_month_histogram_with_a_month_of_null_keys(spark):
         ],
         key=repr,
     )
+
+
+def test_approx_neighbours_keep_their_recall_on_many_distinct_vectors(spark):
+    # Made-up name vectors: a surname part, a given-name part and some noise.
+    draw = np.random.default_rng(3)
+    surnames, given = draw.standard_normal((1500, 312)), draw.standard_normal((200, 312))
+    x = surnames[draw.integers(0, 1500, 10_000)] + 0.7 * given[draw.integers(0, 200, 10_000)] + 0.15 * draw.standard_normal((10_000, 312))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = {}
+    for r in V.approx_neighbours(spark.createDataFrame(rows, "tourist_id bigint, embedding array<float>"), "tourist_id", 4).collect():
+        found.setdefault(r.tourist_id, set()).add(r.neighbor_id)
+    hits, square = 0, (x**2).sum(1)
+    for i in range(0, 10_000, 20):
+        distance = square - 2 * x @ x[i]
+        distance[i] = np.inf
+        hits += len(found[i] & set(np.argsort(distance)[:4].tolist()))
+    assert hits / (500 * 4) >= 0.9

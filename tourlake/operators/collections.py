@@ -113,41 +113,3 @@ def upsert(old: DataFrame, new: DataFrame, key: str, order: Sequence[str] = ARRI
     """
     columns = [c for c in old.columns]
     return latest_per_key(old.unionByName(new.select(*columns)), key, columns, order)
-
-
-# Field kinds a collection mapping can declare, and how raw text is checked and coerced.
-MAPPING_KINDS = ("keyword", "text", "date", "double")
-
-
-def apply_mapping(docs: DataFrame, mapping: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Coerce raw documents by a mapping of field -> kind; returns ``(accepted, rejected)``.
-
-    ``keyword`` and ``text`` fields pass unchanged; ``date`` fields must be null
-    or a real yyyy-MM-dd date and become dates; ``double`` fields must be null
-    or plain decimal text and become doubles.  Fields not in the mapping are
-    kept as they are.  A document failing any field is rejected whole; the
-    rejected rows name the first failing field and its raw value.
-    """
-    checks = []
-    coerced = {}
-    for field, kind in mapping.items():
-        if kind not in MAPPING_KINDS:
-            raise ValueError(f"unknown kind {kind!r} for {field}; expected one of {MAPPING_KINDS}")
-        if kind == "date":
-            checks.append((field, is_iso_date_or_null(field)))
-            coerced[field] = iso_date(field)
-        elif kind == "double":
-            checks.append((field, is_plain_decimal_or_null(field)))
-            coerced[field] = plain_decimal(field)
-    first_bad = F.lit(None).cast("string")
-    for field, ok in reversed(checks):
-        first_bad = F.when(~ok, F.lit(field)).otherwise(first_bad)
-    flagged = docs.withColumn("_bad_field", first_bad)
-    accepted = flagged.where(F.col("_bad_field").isNull()).drop("_bad_field").withColumns(coerced)
-    raw = F.lit(None).cast("string")
-    for field, _ in checks:
-        raw = F.when(F.col("_bad_field") == field, F.col(field).cast("string")).otherwise(raw)
-    rejected = flagged.where(F.col("_bad_field").isNotNull()).select(
-        "*", F.col("_bad_field").alias("field"), raw.alias("raw_value")
-    ).drop("_bad_field")
-    return accepted, rejected

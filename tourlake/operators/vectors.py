@@ -60,6 +60,10 @@ def check_vectors(vectors: DataFrame, key: str, vector_col: str = "embedding") -
     return int(stats["shortest"] or 0)
 
 
+#: Neighbours that each vector keeps while its list is refined, and ids whose lists are worked on together.
+LIST_LENGTH, HOSTS = 24, 256
+
+
 class HashedNgramEncoder:
     """A deterministic text encoder: hashed character n-grams, L2-normalized.
 
@@ -138,7 +142,7 @@ def approx_neighbours(
     vectors: DataFrame,
     key: str,
     k: int = 4,
-    repetitions: int = 24,
+    repetitions: int = 12,
     bits: int = 6,
     width: int = 8,
     chunk_rows: int = 4096,
@@ -150,8 +154,8 @@ def approx_neighbours(
     Identical vectors are handled exactly: rows are grouped by vector value
     (pre-aggregated, so a value held by a third of all rows is no hot spot),
     and each group offers its ``k + 1`` smallest keys at distance 0.  The
-    search itself runs over distinct vectors only (``hashed_order_neighbours``)
-    and finds ``k`` neighbouring groups for each; every row then ranks at most
+    search itself runs over distinct vectors only (``hashed_order_neighbours``,
+    then ``refine_neighbours``) and finds ``k`` neighbouring groups for each; every row then ranks at most
     ``(k + 1) ** 2`` candidates.  Returns ``key, rank, neighbor_id, distance``.
     """
     groups = vectors.groupBy(vector_col).agg(F.min(key).alias("gid"))
@@ -161,9 +165,9 @@ def approx_neighbours(
         .where(F.col("_n") <= k + 1)
         .select("gid", F.col(key).alias("other"))
     )
-    near = hashed_order_neighbours(
-        groups.select(F.col("gid").alias(key), vector_col), key, k, repetitions, bits, width, chunk_rows, seed, vector_col
-    ).select(F.col(key).alias("gid"), F.col("neighbor_id").alias("near_gid"), "distance")
+    distinct = groups.select(F.col("gid").alias(key), vector_col).checkpoint()
+    first = hashed_order_neighbours(distinct, key, max(k, LIST_LENGTH), repetitions, bits, width, chunk_rows, seed, vector_col)
+    near = refine_neighbours(distinct, first, key, k, vector_col).select(F.col(key).alias("gid"), F.col("neighbor_id").alias("near_gid"), "distance")
     same = smallest.select("gid", "other", F.lit(0.0).alias("distance"))
     nearby = near.join(smallest.withColumnRenamed("gid", "near_gid"), "near_gid").select("gid", "other", "distance")
     offered = same.unionByName(nearby)
@@ -173,6 +177,52 @@ def approx_neighbours(
     return ranked.select(key, "rank", F.col("other").alias("neighbor_id"), "distance")
 
 
+def refine_neighbours(vectors: DataFrame, near: DataFrame, key: str, k: int, vector_col: str = "embedding", max_rounds: int = 12) -> DataFrame:
+    """Improve neighbour lists by comparing each vector's neighbours with one another.
+
+    In every round a vector introduces the ``LIST_LENGTH`` nearest vectors that it
+    lists or that list it, so work grows linearly with the rows.  Rounds stop when the
+    ``k`` nearest come less than a thousandth closer in total.  Takes and returns
+    ``key, rank, neighbor_id, distance``.
+    """
+    best = Window.partitionBy(key).orderBy("distance", "neighbor_id")
+
+    def nearest(links: DataFrame, n: int) -> DataFrame:
+        return links.dropDuplicates([key, "neighbor_id"]).withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n).select(key, "rank", "neighbor_id", "distance")
+
+    def introduce(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_host")
+        x, ids = np.stack(pdf[vector_col].to_numpy()).astype(np.float64), pdf[key].to_numpy()
+        edges = np.flatnonzero(np.diff(pdf["_host"].to_numpy(), prepend=pdf["_host"].iloc[0] - 1, append=pdf["_host"].iloc[-1] + 1))
+        out = []
+        for low, high in zip(edges[:-1], edges[1:]):
+            own = x[low:high]
+            square = (own**2).sum(1)
+            distance = square[:, None] + square - 2 * own @ own.T
+            np.fill_diagonal(distance, np.inf)
+            closest = np.argsort(distance, axis=1)[:, : min(LIST_LENGTH, high - low - 1)]
+            a = np.repeat(np.arange(high - low), closest.shape[1])
+            b = closest.ravel()
+            out.append((ids[low:high][a], ids[low:high][b], np.sqrt(((own[a] - own[b]) ** 2).sum(1))))
+        a, b, distance = (np.concatenate(c) for c in zip(*out))
+        return pd.DataFrame({key: a, "neighbor_id": b, "distance": distance}).drop_duplicates([key, "neighbor_id"])
+
+    links, total = near.drop("rank").checkpoint(), None
+    for _ in range(max_rounds):
+        both = links.unionByName(links.select(F.col("neighbor_id").alias(key), F.col(key).alias("neighbor_id"), "distance"))
+        hosts = nearest(both, LIST_LENGTH).select(F.col(key).alias("_host"), F.col("neighbor_id").alias(key))
+        guests = hosts.unionByName(vectors.select(F.col(key).alias("_host"), key)).join(vectors, key)
+        # Hosts are taken some hundred at a time, which bounds a group's memory.
+        met = guests.groupBy(F.floor(F.col("_host") / HOSTS).alias("_chunk")).applyInPandas(introduce, f"{key} bigint, neighbor_id bigint, distance double")
+        links = nearest(both.unionByName(met), LIST_LENGTH).checkpoint()
+        now = links.where(F.col("rank") <= k).agg(F.sum("distance")).first()[0]
+        links = links.drop("rank")
+        if now is None or (total is not None and now > 0.999 * total):
+            break
+        total = now
+    return nearest(links, k)
+
+
 def hashed_order_neighbours(
     vectors: DataFrame,
     key: str,

@@ -74,11 +74,6 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     fs.delete(stage_path, True)
 
 
-def write_json_lines(df: DataFrame, column: str, path: str) -> None:
-    """Replace folder ``path`` with one JSON document per line, taken from text ``column``."""
-    df.select(column).write.mode("overwrite").option("encoding", "UTF-8").text(path)
-
-
 def refuse_overwriting_inputs(df: DataFrame, target: str) -> None:
     """Fail before writing ``df`` to ``target`` when ``df`` reads from ``target``.
 
@@ -99,20 +94,3 @@ def _qualified(spark: SparkSession, path) -> str:
     """The full form of a path or URI, the same however it was written: scheme, authority and decoded path."""
     hpath, fs = _hadoop_path(spark, path)
     return fs.makeQualified(hpath).toString().rstrip("/")
-
-
-def read_json_documents(
-    spark: SparkSession, path: str, schema, multi_line: bool = False, mode: str = "FAILFAST"
-) -> DataFrame:
-    """Read JSON documents with a declared schema: JSON Lines by default, or one document per file.
-
-    ``FAILFAST`` stops at the first malformed document; ``PERMISSIVE`` keeps it
-    as nulls instead.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", mode)
-        .option("encoding", "UTF-8")
-        .json(path)
-    )

@@ -112,11 +112,3 @@ def create_collection(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create (or recreate) an empty collection table with ``schema`` at ``path``."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
-
-
-def scan_collection(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a stored collection (Parquet unless ``fmt`` says otherwise), optionally with a schema."""
-    reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourlake.operators.collections import ARRIVAL_ORDER, latest_per_key
+from tourlake.operators.collections import ARRIVAL_ORDER, latest_per_key, upsert
 
 BUCKETS = 64
 #: Versions of a bucket that stay, so that whoever reads the table meanwhile can finish.
@@ -50,13 +50,13 @@ def upsert_batches(path: str, key: str, columns: Sequence[str]) -> Callable[[Dat
     made: dict[int, list[str]] = defaultdict(list)
     carried = [*ARRIVAL_ORDER, *[c for c in columns if c != key]]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bucket = F.pmod(F.hash(key), F.lit(BUCKETS))
         new = latest_per_key(batch, key, carried).persist()
         touched = {r[0] for r in new.select(bucket).distinct().collect()}
         older = [folder for b, folder in _newest_folders(spark, path, batch_id).items() if b in touched]
-        merged = latest_per_key(_read(spark, older, new.schema).unionByName(new), key, carried)
+        merged = upsert(_read(spark, older, new.schema), new, key)
         merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={batch_id}")
         new.unpersist()
         hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -67,7 +67,7 @@ def upsert_batches(path: str, key: str, columns: Sequence[str]) -> Callable[[Dat
                 old = hpath(made[b].pop(0))
                 old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
-    return upsert
+    return merge
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
