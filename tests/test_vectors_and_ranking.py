@@ -180,10 +180,11 @@ def test_month_histogram_with_a_month_of_null_keys(spark):
 
 
 def test_approx_neighbours_keep_their_recall_on_many_distinct_vectors(spark):
-    # Made-up name vectors: a surname part, a given-name part and some noise.
+    # Made-up name vectors of unit length: a surname part, a given-name part and some noise.
     draw = np.random.default_rng(3)
     surnames, given = draw.standard_normal((1500, 312)), draw.standard_normal((200, 312))
     x = surnames[draw.integers(0, 1500, 10_000)] + 0.7 * given[draw.integers(0, 200, 10_000)] + 0.15 * draw.standard_normal((10_000, 312))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     found = {}
     for r in V.approx_neighbours(spark.createDataFrame(rows, "tourist_id bigint, embedding array<float>"), "tourist_id", 4).collect():

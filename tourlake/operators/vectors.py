@@ -61,7 +61,7 @@ def check_vectors(vectors: DataFrame, key: str, vector_col: str = "embedding") -
 
 
 #: Neighbours that each vector keeps while its list is refined, and ids whose lists are worked on together.
-LIST_LENGTH, HOSTS = 24, 256
+LIST_LENGTH, HOSTS = 32, 256
 
 
 class HashedNgramEncoder:
