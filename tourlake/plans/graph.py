@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tourlake.operators import graph as G
 from tourlake.operators.ranking import top_k
+from tourlake.operators.recommendations import recommend_tours
 from tourlake.plans import inputs
 from tourlake.plans.collections_sql import BOTH_COLLECTIONS_SQL, CURRENT_TOURISTS_SQL, CURRENT_TOURS_SQL
 from tourlake.session import scratch_path, work_dir
@@ -252,6 +253,36 @@ SELECT tour_id, other_id, shared, rank FROM (
 """
 
 
+def tour_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each tourist, ``k`` tours they haven't bought, judged by what buyers of their tours also bought."""
+    work_dir(spark)
+    nodes, edges = _graph(spark, tables_dir)
+    pairs = G.matched_edges(nodes, edges).select(F.col("src_id").alias("tourist"), F.col("dst_id").alias("tour"))
+    names = G.nodes_of(nodes, G.TOUR).select(F.col("node_id").alias("tour"), F.col("name").alias("tour_name"))
+    return recommend_tours(pairs, k).join(names, "tour").select(
+        F.col("tourist").alias("tourist_id"), "rank", F.col("tour").alias("tour_id"), "tour_name", "score"
+    )
+
+
+TOUR_RECOMMENDATIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT e.src_id AS u, e.dst_id AS t FROM bought_edges e
+  JOIN graph_nodes s ON s.node_label = 'Tourist' AND s.node_id = e.src_id
+  JOIN graph_nodes d ON d.node_label = 'Tour' AND d.node_id = e.dst_id
+), scores AS (
+  SELECT own.u, more.t, count(*) AS score
+  FROM e own JOIN e peer ON peer.t = own.t AND peer.u <> own.u JOIN e more ON more.u = peer.u
+  WHERE NOT EXISTS (SELECT 1 FROM e x WHERE x.u = own.u AND x.t = more.t)
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY u ORDER BY score DESC, t) AS INTEGER) AS rank FROM scores
+)
+SELECT r.u AS tourist_id, r.rank, r.t AS tour_id, d.name AS tour_name, r.score
+FROM ranked r JOIN graph_nodes d ON d.node_label = 'Tour' AND d.node_id = r.t
+WHERE r.rank <= 5
+"""
+
+
 def _vertex_key(label, node_id):
     """One text key per (label, id) vertex that sorts like the pair: NUL sorts before any character."""
     return F.concat(label, F.lit("\u0000"), node_id)
