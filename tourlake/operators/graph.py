@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourlake.operators.ranking import top_k_per_group
+
 TOUR = "Tour"
 TOURIST = "Tourist"
 
@@ -236,13 +238,19 @@ def _with_heavy_buyers(light_counts: DataFrame, heavy: DataFrame, k: int) -> Dat
         )
     )
 
+    # A partner known from heavy buyers alone shares at most all of them, so a tour
+    # with k better partners needs no further search.
+    best = top_k_per_group(light_total, ["a"], [F.desc("shared"), F.asc("b")], k)
+    weakest = best.groupBy("a").agg(F.count(F.lit(1)).alias("found"), F.min("shared").alias("shared"))
+    settled = weakest.join(sig_a, "a").where((F.col("found") == k) & (F.col("shared") > F.size("sig_a")))
+    searching = heavy.select(F.col("tour").alias("a"), "tourist").join(settled.select("a"), "a", "left_anti")
+
     # Heavy-only co-purchases: match each tour against the smallest ids of every
     # signature that shares a heavy tourist with it.
     smallest = top_k_by_group(signature, "sig", "tour", k + 1)
     members = signature.select("sig", F.explode("sig").alias("tourist")).distinct()
     per_signature = (
-        heavy.select(F.col("tour").alias("a"), "tourist")
-        .join(members, "tourist")
+        searching.join(members, "tourist")
         .groupBy("a", "sig")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
