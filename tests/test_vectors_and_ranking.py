@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,25 @@ def test_vector_checks_refuse_bad_tables(spark, tmp_path, rows):
     assert not (tmp_path / "v").exists()
 
 
+def test_hashed_ngrams_do_not_depend_on_the_batch():
+    texts = ["Анна Петрова", "анна петрова", None, "", "Иван", "Семён", "семен", "x" * 500]
+    whole = V.HashedNgramEncoder(64)(pd.Series(texts, dtype=object))
+    sliced = V.HashedNgramEncoder(64, slice_chars=20)(pd.Series(texts, dtype=object))
+    alone = np.concatenate([V.HashedNgramEncoder(64)(pd.Series([t], dtype=object)) for t in texts])
+    np.testing.assert_array_equal(whole, sliced)
+    np.testing.assert_array_equal(whole, alone)
+    np.testing.assert_array_equal(whole[[0, 5]], whole[[1, 6]])
+    np.testing.assert_allclose(np.linalg.norm(whole, axis=1), [1, 1, 0, 1, 1, 1, 1, 1], atol=1e-6)
+
+
+def test_each_distinct_text_of_a_batch_is_encoded_once(spark):
+    def count_texts():
+        return lambda texts: np.full((len(texts), 1), len(texts))
+
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,), (None,)], "name string").coalesce(1)
+    assert [r.e for r in V.embed(df, "name", "e", count_texts, 1).collect()] == [[3.0]] * 5
+
+
 def test_embedding_is_deterministic_and_unit_length(spark):
     df = spark.createDataFrame([(1, "Орлова Вера"), (2, "Орлова Вера"), (3, None)], "id long, name string")
     got = {r.id: np.array(r.e) for r in V.embed(df, "name", "e", lambda: V.HashedNgramEncoder(16), 16).collect()}

@@ -7,7 +7,6 @@ nearest are taken with a per-task top-k (``TakeOrderedAndProject``).
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -69,43 +68,39 @@ class HashedNgramEncoder:
 
     It needs no model files, so it serves wherever a pretrained sentence
     encoder is unavailable; texts sharing words share n-grams and lie closer.
-    Each distinct n-gram is hashed once per encoder (texts repeat n-grams
-    heavily), and a batch is accumulated in one vectorized step.
+    All n-grams of about ``slice_chars`` characters of text are hashed at once.
+    A null text gets zeros.
     """
 
-    def __init__(self, dim: int = 312, n: int = 3, seed: int = 17):
-        self.dim, self.n, self.seed = dim, n, seed
-        self._slots: dict[str, tuple[int, float]] = {}
-
-    def _slot(self, gram: str) -> tuple[int, float]:
-        slot = self._slots.get(gram)
-        if slot is None:
-            h = _stable_hash(gram, self.seed)
-            slot = self._slots[gram] = (h % self.dim, 1.0 if (h >> 32) & 1 else -1.0)
-        return slot
+    def __init__(self, dim: int = 312, n: int = 3, seed: int = 17, slice_chars: int = 1 << 20):
+        self.dim, self.n, self.seed, self.slice_chars = dim, n, seed, slice_chars
 
     def __call__(self, texts: pd.Series) -> np.ndarray:
-        rows: list[int] = []
-        cols: list[int] = []
-        signs: list[float] = []
-        for row, text in enumerate(texts):
-            if text is None or (isinstance(text, float) and np.isnan(text)):
-                continue
-            padded = f" {str(text).lower().replace('ё', 'е')} "
-            for i in range(max(1, len(padded) - self.n + 1)):
-                col, sign = self._slot(padded[i : i + self.n])
-                rows.append(row)
-                cols.append(col)
-                signs.append(sign)
-        out = np.zeros((len(texts), self.dim), dtype=np.float64)
-        np.add.at(out, (np.asarray(rows, dtype=np.int64), np.asarray(cols, dtype=np.int64)), np.asarray(signs))
+        padded = ["" if pd.isna(t) else f" {t.lower().replace('ё', 'е')} ".ljust(self.n) for t in texts]
+        ends = np.cumsum([len(t) for t in padded])
+        out, first = np.zeros((len(padded), self.dim), np.float32), 0
+        while first < len(padded):
+            begin = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, begin + self.slice_chars, "right")))
+            out[first:last] = self._encode(padded[first:last])
+            first = last
+        return out
+
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        grams = max(0, len(letters) - self.n + 1)
+        hashes = np.full(grams, self.seed, np.uint64)
+        for k in range(self.n):
+            hashes = (hashes ^ letters[k : k + grams]) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(32)
+        inside = rows[:grams] == rows[self.n - 1 :]
+        hashes, rows = hashes[inside], rows[:grams][inside]
+        signs = 1.0 - 2.0 * (hashes >> np.uint64(63))
+        cells = rows * self.dim + (hashes % np.uint64(self.dim)).astype(np.int64)
+        out = np.bincount(cells, signs, len(texts) * self.dim).astype(float).reshape(-1, self.dim)
         norms = np.linalg.norm(out, axis=1, keepdims=True)
-        return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0).astype(np.float32)
-
-
-def _stable_hash(text: str, seed: int) -> int:
-    """A hash that is the same in every worker process (unlike ``hash``)."""
-    return zlib.crc32(text.encode("utf-8"), seed) * 2654435761 % (1 << 63)
+        return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
 
 
 def embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable[[], Callable], dim: int) -> DataFrame:
@@ -113,17 +108,19 @@ def embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable[
 
     ``encoder_factory`` is called once per Python worker task (a model is loaded
     once, not per row); the encoder maps a pandas Series of texts to an
-    ``(n, dim)`` float array.  Batches travel through Arrow.
+    ``(n, dim)`` float array.  Batches travel through Arrow, and the encoder sees
+    each distinct text of a batch once.
     """
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_factory()
         for texts in batches:
-            vectors = np.asarray(encoder(texts), dtype=np.float32)
-            if vectors.shape != (len(texts), dim):
-                raise ValueError(f"encoder returned shape {vectors.shape}, expected {(len(texts), dim)}")
-            yield pd.Series(list(vectors))
+            row, distinct = pd.factorize(texts, use_na_sentinel=False)
+            vectors = np.asarray(encoder(pd.Series(distinct, dtype=object)), dtype=np.float32)
+            if vectors.shape != (len(distinct), dim):
+                raise ValueError(f"encoder returned shape {vectors.shape}, expected {(len(distinct), dim)}")
+            yield pd.Series(list(vectors[row]))
 
     return df.withColumn(out_col, encode(F.col(text_col)))
 
