@@ -142,6 +142,23 @@ def test_mix_follows_weights(spark):
             assert abs(sum(s == source and p < slot for p, s in order) - weight * slot) < 1
 
 
+@pytest.mark.parametrize("weights", [{"a": 0.6495, "b": 0.3, "c": 0.0505}, {"large": 500.0} | {f"small{i}": 1.0 + i % 2 for i in range(1200)}])
+def test_long_mixes_and_many_sources_keep_exact_weights(spark, weights):
+    total, length = sum(weights.values()), 9000
+    docs = [(s, i) for s, w in weights.items() for i in range(int(w / total * length) + 2)]
+    table = spark.createDataFrame([(i, "x" * 99, s) for i, (s, _) in enumerate(docs)], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(table, spark.createDataFrame([*weights.items()], "source string, weight double"), block_chars=100).collect()
+    assert len(rows) == len({r.position for r in rows}) == len(docs)
+    seen = Counter()
+    for slot, r in enumerate(sorted(rows, key=lambda r: r.position)[:length]):
+        assert r.position == slot
+        # A source is furthest off its weight just before and just after one of its blocks.
+        assert abs(seen[r.source] - weights[r.source] / total * slot) < 1 + 1e-6
+        seen[r.source] += 1
+        assert abs(seen[r.source] - weights[r.source] / total * (slot + 1)) < 1 + 1e-6
+    assert all(abs(seen[s] - w / total * length) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_empty_tables(spark):
     empty = table(spark, [(1, "x")]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
