@@ -19,7 +19,11 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)"
 DOTTED_DATE = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ \-.]?(?:\(\d{2,4}\)|\d{2,4})(?:[ \-.]?\d{2,4}){2,3}(?!\d)"
-CARD = r"(?<![\w])\d(?:[ \-]?\d){12,18}(?!\w)"
+OTHER = f"{ISO_DATE}|{DOTTED_DATE}|{ADDRESS}"
+#: A whole run of digit groups with 13 digits at least; the cards in it are found by their check digits.
+CARD = rf"(?<!\w)(?=\d(?:[ \-]?\d){{12}})\d++(?!\w)(?:[ \-](?!{OTHER})\d++(?!\w))*+"
+#: How cards are usually grouped, and any grouping without short numbers, which are rather dates or codes beside a card.
+CARD_LAYOUTS = [r"^[ \-]?(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}(?:[ \-]\d{3})?|\d{4}[ \-]\d{6}[ \-]\d{4,5})$", r"^[ \-]?\d{3,}(?:[ \-]\d{3,})*$"]
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{12,20}(?![A-Za-z0-9])"
 CREDENTIAL = r"""(?i:(?<![a-z])(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_\-]{8,512}"""
 ANY = "|".join([CREDENTIAL, ACCESS_KEY, EMAIL, ISO_DATE, DOTTED_DATE, ADDRESS, PHONE, CARD])
@@ -62,13 +66,41 @@ def _refill(value: Column, digits: Column) -> Column:
     return F.array_join(F.zip_with(F.split(value, "[0-9]"), F.split(digits, "(?<=.)(?=.)"), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit("")))), "")
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _is_card(value: Column) -> Column:
+    return F.length(_digits(value)).between(13, 19) & F.call_function("luhn_check", _digits(value))
+
+
 def _card(value: Column, key: str) -> Column:
-    def renumber(digits: Column) -> Column:
+    """``value``, a run of digit groups, with every card in it renumbered and its other numbers kept."""
+
+    def renumber(card: Column) -> Column:
+        digits = _digits(card)
         body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key + "card")
         ending = lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), lambda n: F.call_function("luhn_check", n))[0]
-        return F.when(F.call_function("luhn_check", digits), _refill(value, let(body, ending))).otherwise(value)
-
-    return let(F.regexp_replace(value, "[^0-9]", ""), renumber)
+        return _refill(card, let(body, ending))
+
+    def inside(groups: Column, layout: str) -> Column:
+        """The longest card of this layout from each group on, or else the group itself."""
+
+        def step(state: Column, i: Column) -> Column:
+            # No card has more than 19 digits, so none has more groups.
+            spans = F.transform(F.sequence(F.least(F.lit(19), F.size(groups) - i), F.lit(1), F.lit(-1)), lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, i + 1, n), "").alias("card")))
+            cards = F.filter(spans, lambda s: s["card"].rlike(layout) & _is_card(s["card"]))
+            place = lambda found: F.when(
+                found.isNull(), F.struct(F.concat(state["text"], F.get(groups, i)).alias("text"), (i + 1).alias("next"))
+            ).otherwise(F.struct(F.concat(state["text"], renumber(found["card"])).alias("text"), (i + found["n"]).alias("next")))
+            return F.when(i < state["next"], state).otherwise(let(F.get(cards, F.lit(0)), place))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda state: state["text"])
+
+    groups = F.regexp_extract_all(value, F.lit("[ \\-]?[0-9]+"), F.lit(0))
+    changed = [let(groups, lambda g: F.nullif(inside(g, layout), value)) for layout in CARD_LAYOUTS]
+    return F.coalesce(*changed, F.when(_is_card(value), renumber(value)), value)
 
 
 def _phone(value: Column, key: str) -> Column:
