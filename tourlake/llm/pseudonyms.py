@@ -25,7 +25,9 @@ CARD = rf"(?<!\w)(?=\d(?:[ \-]?\d){{12}})\d++(?!\w)(?:[ \-](?!{OTHER})\d++(?!\w)
 #: How cards are usually grouped, and any grouping without short numbers, which are rather dates or codes beside a card.
 CARD_LAYOUTS = [r"^[ \-]?(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}(?:[ \-]\d{3})?|\d{4}[ \-]\d{6}[ \-]\d{4,5})$", r"^[ \-]?\d{3,}(?:[ \-]\d{3,})*$"]
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{12,20}(?![A-Za-z0-9])"
-CREDENTIAL = r"""(?i:(?<![a-z])(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_\-]{8,512}"""
+#: What introduces a secret; the secret goes on to its closing quote, or to white space without the punctuation before it.
+SECRET_NAME = r"(?i:(?<![a-z])(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3})"
+CREDENTIAL = SECRET_NAME + r"""(?:"[^"\r\n]{8,}(?=")|'[^'\r\n]{8,}(?=')|["'][^\s"']{8,}|[^\s"']\S{6,}[^\s"'.,;:)\]}>])"""
 ANY = "|".join([CREDENTIAL, ACCESS_KEY, EMAIL, ISO_DATE, DOTTED_DATE, ADDRESS, PHONE, CARD])
 
 #: The Gregorian calendar repeats after this many days; 189 * 773 lets a network permute one whole cycle.
@@ -135,16 +137,17 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _credential(value: Column, key: str) -> Column:
-    secret = F.regexp_extract(value, r"[A-Za-z0-9+/_\-]+$", 0)
-    fresh = lambda s: F.substring(F.repeat(_digest(key + "credential", s), 8), F.lit(1), F.length(s))
-    return let(secret, lambda s: F.concat(F.substring(value, F.lit(1), F.length(value) - F.length(s)), fresh(s)))
+    name = F.regexp_extract(value, f"^(?:{SECRET_NAME}[\"']?)?", 0)
+    fresh = lambda s: F.substring(F.repeat(_digest(key + "credential", s), F.ceil(F.length(s) / 64).cast("int")), F.lit(1), F.length(s))
+    return F.concat(name, let(F.substring(value, F.length(name) + 1, F.length(value)), fresh))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; a number that is not valid in its format stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
-        F.when(value.contains("@"), _email(value, key))
+        F.when(value.rlike(f"^{SECRET_NAME}"), _credential(value, key))
+        .when(value.contains("@"), _email(value, key))
         .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key))
         .when(whole(DOTTED_DATE), _date(value, "dd.MM.yyyy", key))
         .when(whole(ADDRESS), _address(value, key))
