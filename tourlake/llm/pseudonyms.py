@@ -18,8 +18,12 @@ EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)"
 DOTTED_DATE = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ \-.]?(?:\(\d{2,4}\)|\d{2,4})(?:[ \-.]?\d{2,4}){2,3}(?!\d)"
 OTHER = f"{ISO_DATE}|{DOTTED_DATE}|{ADDRESS}"
+#: American and French numbers have a known length, which keeps a number behind them apart; others have 8 to 15 digits.
+PHONE = (
+    r"(?<![\w+])\+(?:1[ \-.]?(?:\(\d{3}\)|\d{3})[ \-.]?\d{3}[ \-.]?\d{4}(?!\d)|33[ \-.]?(?:\(0\)[ \-.]?)?[1-9](?:[ \-.]?\d{2}){4}(?!\d)"
+    rf"|\d(?:(?:[ \-.](?!{OTHER})|[ \-.]?\(|\)[ \-.]?)?\d){{7,14}}(?!\d))"
+)
 #: A whole run of digit groups with 13 digits at least; the cards in it are found by their check digits.
 CARD = rf"(?<!\w)(?=\d(?:[ \-]?\d){{12}})\d++(?!\w)(?:[ \-](?!{OTHER})\d++(?!\w))*+"
 #: How cards are usually grouped, and any grouping without short numbers, which are rather dates or codes beside a card.
