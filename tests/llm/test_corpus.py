@@ -142,6 +142,16 @@ def test_mix_follows_weights(spark):
             assert abs(sum(s == source and p < slot for p, s in order) - weight * slot) < 1
 
 
+def test_common_license_wordings(spark):
+    wordings = {
+        "This code is licensed under the MIT License.": "mit", "Licensed under the Apache License 2.0": "apache-2.0", "See the Apache License, Version 2.0.": "apache-2.0",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa", "Creative Commons Attribution-Share Alike 3.0": "cc-by-sa",
+        "A license for the Apache helicopter, version 2.0": "", "It was released under the old license": "",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(table(spark, [*enumerate(wordings)])).collect()}
+    assert [got[i] for i in range(len(wordings))] == [*wordings.values()]
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.6495, "b": 0.3, "c": 0.0505}, {"large": 500.0} | {f"small{i}": 1.0 + i % 2 for i in range(1200)}])
 def test_long_mixes_and_many_sources_keep_exact_weights(spark, weights):
     total, length = sum(weights.values()), 9000

@@ -34,6 +34,12 @@ NOTICES = [
     ("subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
     ("licensed under cc by nc", "cc-by-nc"),
     ("licensed under a creative commons attribution share alike license", "cc-by-sa"),
+    # Names that occur in many wordings; so short, they must stand word for word.
+    ("mit license", "mit"),
+    ("apache license 2 0", "apache-2.0"),
+    ("apache license version 2 0", "apache-2.0"),
+    ("attribution sharealike", "cc-by-sa"),
+    ("attribution share alike", "cc-by-sa"),
 ]
 
 
