@@ -112,6 +112,20 @@ def test_quality_tells_prose_from_noise(spark):
     assert quality.judge_quality(table(spark, [(1, changed)])).first().character_distance < 0.15
 
 
+def test_clean_texts_in_other_languages_stay(spark):
+    # Made-up sentences in Russian, Greek and Italian, and codes that no language explains.
+    russian = "Поздней осенью дорога в деревню номер {} лежала под снегом, и проводник сказал, что через реку ведёт только старый мост {}. "
+    greek = "Αργά το φθινόπωρο ο δρόμος για το χωριό {} ήταν κάτω από το χιόνι και ο οδηγός είπε ότι υπάρχει μόνο μια γέφυρα {}. "
+    italian = "Nel tardo autunno il sentiero per il paese {} era coperto di neve e una guida disse che c'era solo un vecchio ponte {}. "
+    names = [a + b for a in "абвгдежзик" for b in "лмнопрст"]
+    text = lambda sentence: " ".join(" ".join(w + names[i] for w in sentence.format("", "").split()) for i in range(12))
+    codes = " ".join(f"qx{i:x}zk" for i in range(1000, 1200))
+    rows = [(1, text(russian), "ru"), (2, text(russian), None), (3, text(greek), "el"), (4, text(italian).translate({ord(c): "aeiou"[i % 5] for i, c in enumerate("абвгдежзиклмнопрст")}), "it"), (5, codes, "en"), (6, codes, None)]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(r.base_failed for r in got.values()) and all(r.word_distance > 0.28 for r in got.values())
+    assert [i for i, r in sorted(got.items()) if r.kept] == [1, 2, 3, 4]
+
+
 def test_licenses(spark):
     docs = [
         (1, "All rights reserved. CC-BY and cc by; ALL RIGHTS  RESERVED"), (2, None), (3, ""), (4, "all rights were reserved"), (5, "general public licensé cc by"),

@@ -2,7 +2,9 @@
 
 Two histograms of every text, its character classes and its most common function
 words, are compared with references for several languages by Jensen-Shannon
-distance.  The nearest language counts, so the language need not be known.
+distance.  The nearest language counts.  Function words are known for English, French,
+German and Spanish; a text that its ``lang`` or its script shows to be in another
+language is judged by its characters alone.
 Plain rules on length and repetition come first.
 """
 
@@ -86,7 +88,9 @@ def measured_quality(
     """Each row of ``docs`` as the struct ``row`` with its measures in the struct ``quality``.
 
     A distance counts only from ``min_characters`` and ``min_words`` on, because a
-    short text tells little about its shares.
+    short text tells little about its shares.  The word distance doesn't count for
+    languages without a reference, told by the column ``lang``, if there is one, and by
+    the script.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -122,8 +126,13 @@ def measured_quality(
             "word_distance": let(found, lambda c: F.least(*[word_distance(shares, c) for shares in WORD_SHARES.values()])),
         }
     )
+    # Looked at only for texts that the words would reject.
+    letters_of = lambda script: F.regexp_count(F.col("row.text"), F.lit(script))
+    foreign = letters_of(r"\p{IsLatin}") < letters_of(r"[\p{L}&&[^\p{IsLatin}]]")
+    if "lang" in docs.columns:
+        foreign = F.coalesce(~F.lower(F.substring_index(F.translate("row.lang", "_", "-"), "-", 1)).isin(*WORD_SHARES), F.lit(False)) | foreign
     natural = ((F.col("n_chars") < min_characters) | (F.col("character_distance") <= max_character_distance)) & (
-        (F.col("n_words") < min_words) | (F.col("word_distance") <= max_word_distance)
+        (F.col("n_words") < min_words) | (F.col("word_distance") <= max_word_distance) | foreign
     )
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]
     return judged.withColumn("kept", ~F.col("base_failed") & natural).select("row", F.struct(*measures).alias("quality"))
