@@ -8,6 +8,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
 from tourlake.llm import byte_bpe
 
@@ -45,6 +46,14 @@ def test_vocabulary_without_all_bytes_is_refused(tmp_path):
         byte_bpe.read_vocabulary(str(tmp_path / "part"))
 
 
+def test_null_and_unknown_ids(spark, path):
+    vocabulary = byte_bpe.read_vocabulary(path)
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [0, 1])], "doc_id long, ids array<int>").coalesce(1)
+    assert [bytes(r.decoded) for r in byte_bpe.decode_ids(rows, vocabulary).collect()] == [b"", b"", vocabulary.tokens[0] + vocabulary.tokens[1]]
+    with pytest.raises(PythonException):
+        byte_bpe.decode_ids(spark.createDataFrame([(1, [10_000_000])], "doc_id long, ids array<int>"), vocabulary).collect()
+
+
 def test_no_texts(spark, path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     vocabulary = byte_bpe.read_vocabulary(path)

@@ -11,13 +11,13 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -94,32 +94,35 @@ class Encoder:
     """Encodes texts with one vocabulary, remembering the ids of the pieces of text it has met."""
 
     def __init__(self, vocabulary: Vocabulary, split: str):
-        self.ids = vocabulary.ids
-        self.place = {token: i for i, token in enumerate(vocabulary.tokens)}
+        packed = np.array(vocabulary.ids, np.int32)
+        self.ids = [packed[i : i + 1].tobytes() for i in range(len(packed))]
+        self.whole = dict(zip(vocabulary.tokens, self.ids))
         self.model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
         self.find = regex.compile(split).findall
-        self.known: dict[str, list[int]] = {}
-
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        data = [piece.encode() for piece in pieces]
-        found = self.model.encode([as_letters(d) for d in data], num_threads=1)
-        # What is a token as a whole stays whole, also where joining by rank wouldn't lead there.
-        whole = [self.place.get(d) for d in data]
-        return [[self.ids[i] for i in own] if w is None else [self.ids[w]] for own, w in zip(found, whole)]
-
-    def __call__(self, text: str) -> array:
-        pieces = self.find(text)
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = [*set(pieces)]
-            self.known.update(zip(new, self._encode_pieces(new)))
-        out = array("i", chain.from_iterable(map(self.known.__getitem__, pieces)))
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of ``pieces``, as bytes of 32-bit numbers that only need to be joined."""
+        data = {piece: piece.encode() for piece in pieces}
+        # What is a token as a whole stays whole; the model joins the bytes of everything else.
+        parts = [piece for piece in pieces if data[piece] not in self.whole]
+        self.known.update((piece, self.whole.get(own)) for piece, own in data.items())
+        encoded = self.model.encode([as_letters(data[piece]) for piece in parts], num_threads=1) if parts else []
+        self.known.update((piece, b"".join([self.ids[i] for i in own])) for piece, own in zip(parts, encoded))
+
+    def __call__(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
+        pieces = [self.find(text or "") for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [piece for piece in set(chain.from_iterable(pieces)) if piece not in self.known]
+        self._learn(new)
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
         for piece in new:
             if len(piece) > REMEMBERED_CHARS:
                 del self.known[piece]
-        return out
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, split: str = SPLIT) -> DataFrame:
@@ -135,12 +138,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, split: str = SPLIT) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, split)
         for batch in small_batches(batches):
-            ids, ends = array("i"), [0]
-            for text in batch["text"].to_pylist():
-                ids.extend(encoder(text or ""))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
-            yield pa.record_batch([*(batch[c] for c in kept), lists], [*kept, "ids"])
+            yield pa.record_batch([*(batch[c] for c in kept), encoder(batch["text"].to_pylist())], [*kept, "ids"])
 
     return docs.select(kept).mapInArrow(encode, docs.select(kept).schema.add("ids", T.ArrayType(T.IntegerType())))
 
@@ -151,14 +149,18 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The bytes of whole texts are UTF-8; those of a part may begin or end within a
     character.  Null or empty ids give no bytes, and an unknown id is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(dict(zip(vocabulary.ids, vocabulary.tokens)))
+    token = dict(zip(vocabulary.ids, vocabulary.tokens))
+    shared = encoded.sparkSession.sparkContext.broadcast([token.get(i) for i in range(max(token) + 1)])
     kept = [c for c in encoded.columns if c not in ("ids", "decoded")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for batch in batches:
-            # One row at a time, so that a batch of long texts isn't held as Python numbers at once.
-            data = pa.array((b"".join(map(token, ids.as_py() or ())) for ids in batch["ids"]), pa.binary())
+            ids = batch["ids"].fill_null([])
+            parts = tokens.take(ids.values)
+            if parts.null_count:
+                raise ValueError("an id isn't in the vocabulary")
+            data = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, parts), b"")
             yield pa.record_batch([*(batch[c] for c in kept), data], [*kept, "decoded"])
 
     return encoded.select(*kept, "ids").mapInArrow(decode, encoded.select(kept).schema.add("decoded", "binary"))
