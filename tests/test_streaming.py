@@ -8,11 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.fixture_tables import at
 from tourlake.operators.collections import current_tourists, current_tours, tourist_rejects
-from tourlake.plans import graph
+from tourlake.plans import facets, graph, popularity
 from tourlake.sources.tables import SCHEMAS, read_table
 from tourlake.streaming import ingest as I
 from tourlake.streaming import jobs as streams
+from tourlake.streaming import tables
 
 
 def _land(spark, rows, folder, parts):
@@ -118,3 +120,40 @@ def test_streamed_tourist_nodes_take_the_newest_name(spark, data_dir, tmp_path):
     sf, state = f"{data_dir}/sf0.001", str(tmp_path / "state")
     streams.stream_graph_edges(spark, sf, state)
     assert _set(streams.streamed_tourist_nodes(spark, sf, state)) == _set(graph.merge_tourist_nodes(spark, sf))
+
+
+def test_reports_follow_every_micro_batch(spark, data_dir, tmp_path, monkeypatch):
+    # Small merges and lookups, so that few micro-batches pass through both ways of each.
+    monkeypatch.setattr(tables, "WAYS", 2)
+    feeds = str(tmp_path / "feeds")
+    read_table(spark, f"{data_dir}/odd", "tour_docs").write.parquet(f"{feeds}/tour_docs.parquet")
+    docs = read_table(spark, f"{data_dir}/odd", "tourist_docs")
+    _land(spark, docs.where("tourist_id % 7 = 0 OR src_file LIKE '%7%'"), str(tmp_path / "landing"), 4)
+    reports = {
+        "country": (streams.stream_tourist_country_facet, facets.tourist_country_facet),
+        "year": (streams.stream_sales_by_year_country, facets.sales_by_year_country),
+        "tours": (streams.stream_popular_tours, lambda *a: popularity.popular_tours(*a).where("rank <= 5").select("rank", "name", "sales_count")),
+    }
+    # Files come out of order, so older documents follow newer ones.
+    for step, part in enumerate((3, 1, 4, 2)):
+        monkeypatch.setattr(tables, "LOOKUP_KEYS", 10 if step % 2 else 200)
+        spark.read.schema(SCHEMAS["tourist_docs"]).parquet(f"{tmp_path}/landing/part={part:03d}").coalesce(1).write.mode("append").parquet(f"{feeds}/tourist_docs.parquet")
+        for name, (streamed, batch) in reports.items():
+            assert _set(streamed(spark, feeds, str(tmp_path / name))) == _set(batch(spark, feeds)), (name, step)
+    runs = {folder.name for folder in (tmp_path / "country" / "counts").iterdir()}
+    assert {"run=0-3", "run=3-3"} <= runs
+
+
+def test_small_micro_batches_write_little_and_replays_change_nothing(spark, tmp_path):
+    fields = SCHEMAS["tourist_docs"]
+    rows = lambda ids, moment: spark.createDataFrame([(i, at(moment), f"f{i}-{moment}", f"name {moment}") for i in ids], "tourist_id long, loaded_at timestamp, src_file string, tourist_name string")
+    table = tables.newest_rows(str(tmp_path), "tourist_id", fields, ["tourist_name"])
+    for number in range(17):
+        table.add(rows(range(1000) if number == 0 else [number, 5000 + number], number), number)
+    whole = _set(table.read(spark))
+    assert len(whole) == 1016 and len(table._runs(spark, 0, None)) == 3
+    assert spark.read.parquet(f"{tmp_path}/run=16-16").count() == 2
+    resumed = tables.newest_rows(str(tmp_path), "tourist_id", fields, ["tourist_name"])
+    resumed.add(rows([16, 5016], 16), 16)
+    assert _set(resumed.read(spark)) == whole
+    assert {r.tourist_name for r in resumed.find(spark.createDataFrame([(3,), (99999,)], "tourist_id long"), 17).collect()} == {"name 3"}

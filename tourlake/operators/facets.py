@@ -83,6 +83,11 @@ def date_histogram_terms(df: DataFrame, date_col: str, field: str, unit: str = "
         .groupBy(bucket_start(F.col(date_col), unit).alias("bucket"), F.col(field).alias("key"))
         .agg(F.count(F.lit(1)).alias("doc_count"))
     )
+    return histogram_terms(pairs, unit, size)
+
+
+def histogram_terms(pairs: DataFrame, unit: str = "year", size: int = 20) -> DataFrame:
+    """``date_histogram_terms`` of documents already counted by ``bucket, key`` (a null key included)."""
     totals = pairs.groupBy("bucket").agg(
         F.sum("doc_count").alias("bucket_doc_count"),
         F.sum(F.when(F.col("key").isNotNull(), F.col("doc_count")).otherwise(0)).alias("_non_null"),

@@ -28,7 +28,11 @@ def sales_by(purchases: DataFrame, tours: DataFrame, by: Sequence[str], extra_ke
 
     Tours with equal ``by`` values merge, and a null value is a group of its own.
     """
-    per_tour = sales_per_tour(purchases, extra_keys)
+    return named_sales(sales_per_tour(purchases, extra_keys), tours, by, extra_keys)
+
+
+def named_sales(per_tour: DataFrame, tours: DataFrame, by: Sequence[str], extra_keys: Sequence[str] = ()) -> DataFrame:
+    """``sales_by`` of purchases already counted per ``tour_id`` (and ``extra_keys``) as ``sales_count``."""
     joined = per_tour.join(tours.select("tour_id", *by), "tour_id")
     return joined.groupBy(*extra_keys, *by).agg(F.sum("sales_count").alias("sales_count"))
 

@@ -10,21 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tourlake.functions.dates import utc_day
 from tourlake.functions.validity import is_iso_date_or_null, iso_date
 from tourlake.operators import graph as G
 from tourlake.operators.collections import latest_per_key
-from tourlake.operators.facets import date_histogram_terms, terms
+from tourlake.operators.facets import histogram_terms, top_terms
 from tourlake.operators.ranking import top_k
-from tourlake.operators.relational import sales_by
+from tourlake.operators.relational import named_sales
 from tourlake.plans import inputs
 from tourlake.session import scratch_path
 from tourlake.sources.tables import SCHEMAS, read_table
 from tourlake.streaming import ingest as I
 from tourlake.streaming.common import batch_log_writer, feed_glob, read_feed, read_log, run_to_completion
-from tourlake.streaming.tables import read_current, upsert_batches
+from tourlake.streaming.tables import newest_rows
 
 
 def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
@@ -49,28 +48,37 @@ def stream_ingest_tours(
     return I.collection(spark, I.TOURS, state)
 
 
+def _tourist_counts(spark: SparkSession, tables_dir: str, state_dir: str | None, max_files_per_trigger: int | None, counted: I.Counted) -> DataFrame:
+    """The counts that the ingest of tourists keeps current; only the counts are read."""
+    state = _state(spark, state_dir, "stream-counts")
+    I.ingest_stream(spark, feed_glob(tables_dir, "tourist_docs"), I.TOURISTS, state, max_files_per_trigger, counted=counted)
+    return counted.table(state).read(spark)
+
+
 def stream_tourist_country_facet(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The tourist country facet over the continuously ingested tourists collection."""
-    tourists = stream_ingest_tourists(spark, tables_dir, state_dir, max_files_per_trigger)
-    return terms(tourists, "country", 20)
+    """The tourist country facet, kept current while documents stream in and replace one another."""
+    counted = I.Counted("key string", (F.col("country"),))
+    counts = _tourist_counts(spark, tables_dir, state_dir, max_files_per_trigger, counted)
+    return top_terms(counts.where("key IS NOT NULL").withColumnRenamed("n", "doc_count"), 20)
 
 
 def stream_sales_by_year_country(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The yearly purchase histogram with top countries over the continuously ingested tourists."""
-    tourists = stream_ingest_tourists(spark, tables_dir, state_dir, max_files_per_trigger)
-    return date_histogram_terms(tourists, "tour_date", "country", "year", 20)
+    """The yearly purchase histogram with top countries, kept current while purchases stream in and replace one another."""
+    counted = I.Counted("bucket date, key string", (F.trunc(iso_date("tour_date"), "year"), F.col("country")))
+    counts = _tourist_counts(spark, tables_dir, state_dir, max_files_per_trigger, counted)
+    return histogram_terms(counts.where("bucket IS NOT NULL").withColumnRenamed("n", "doc_count"), "year", 20)
 
 
 def stream_popular_tours(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The five most sold tour names over the continuously ingested tourists and the tours collection."""
-    tourists = stream_ingest_tourists(spark, tables_dir, state_dir, max_files_per_trigger)
-    sales = sales_by(tourists, inputs.tours(spark, tables_dir, ["name"]), ["name"])
+    """The five most sold tour names, from purchase counts kept current by the stream and the tours collection."""
+    counts = _tourist_counts(spark, tables_dir, state_dir, max_files_per_trigger, I.Counted("tour_id bigint", (F.col("tour_id"),)))
+    sales = named_sales(counts.withColumnRenamed("n", "sales_count"), inputs.tours(spark, tables_dir, ["name"]), ["name"])
     return top_k(sales, [F.desc("sales_count"), F.asc_nulls_last("name")], 5).select("rank", "name", "sales_count")
 
 
@@ -191,11 +199,11 @@ def stream_graph_edges(
         .distinct()
     )
 
-    merge_names = upsert_batches(f"{state}/tourist_nodes", "tourist_id", ["tourist_name"])
+    names = newest_rows(f"{state}/tourist_nodes", "tourist_id", SCHEMAS["tourist_docs"], ["tourist_name"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_iso_date_or_null("tour_date")).persist()
-        merge_names(valid, batch_id)
+        names.add(valid, batch_id)
         edges = valid.where(F.col("tour_id").isNotNull() & F.col("tour_date").isNotNull()).select(
             F.col("tourist_id").cast("string").alias("src_id"),
             F.col("tour_id").cast("string").alias("dst_id"),
@@ -212,8 +220,7 @@ def stream_graph_edges(
 
 def streamed_tourist_nodes(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
     """The Tourist nodes (node_id, name) with the names that ``stream_graph_edges`` has merged."""
-    fields = SCHEMAS["tourist_docs"]
-    names = read_current(spark, f"{state_dir.rstrip('/')}/tourist_nodes", T.StructType([fields[c] for c in ("tourist_id", "loaded_at", "src_file", "tourist_name")]))
+    names = newest_rows(f"{state_dir.rstrip('/')}/tourist_nodes", "tourist_id", SCHEMAS["tourist_docs"], ["tourist_name"]).read(spark)
     fresh = names.select(F.col("tourist_id").cast("string").alias("node_id"), F.col("tourist_name").alias("name"))
     return G.merge_nodes(G.nodes_of(read_table(spark, tables_dir, "graph_nodes"), G.TOURIST), fresh, "node_id", ["name"]).select("node_id", "name")
 
