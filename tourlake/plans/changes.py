@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tourlake.functions.validity import is_iso_date_or_null, is_plain_decimal_or_null, iso_date, plain_decimal
 from tourlake.operators import graph as G
+from tourlake.operators.as_of import join_as_of
 from tourlake.operators.collections import (
     ARRIVAL_ORDER,
     TOUR_COLUMNS,
@@ -79,17 +80,13 @@ def purchases_at_booking_price(spark: SparkSession, tables_dir: str) -> DataFram
         F.min("sent_at").alias("booked_at"), F.max(F.struct(*ARRIVAL_ORDER)).alias("newest")
     )
     current = sent.groupBy("tourist_id").agg(F.max_by(F.struct("tour_id", "booked_at"), "newest").alias("p")).select("tourist_id", "p.*")
-    versions = latest_per_key(valid_tour_rows(read_table(spark, tables_dir, "tour_docs")), "src_file", ["tour_id", "loaded_at", "price"], order=())
-    # Both stored first: joins of plain shuffles can be split where one tour is very common.
-    joined = current.checkpoint().join(versions.checkpoint(), "tour_id")
-    version = F.struct("loaded_at", "src_file", "price")
-    return (
-        joined.groupBy("tourist_id", "tour_id", "booked_at")
-        .agg(F.max(F.when(F.col("loaded_at") <= F.col("booked_at"), version)).alias("then"), F.max(version).alias("now"))
-        .select(
-            "tourist_id", "tour_id", "booked_at", F.col("then.src_file").alias("tour_file"),
-            plain_decimal("then.price").alias("booked_price"), plain_decimal("now.price").alias("current_price"),
-        )
+    versions = valid_tour_rows(read_table(spark, tables_dir, "tour_docs")).select("tour_id", "loaded_at", "src_file", "price")
+    booked = join_as_of(current, versions, "tour_id", "booked_at", "loaded_at", "src_file")
+    # Both stored first: a join of plain shuffles can be split where one tour is very common.
+    newest = latest_per_key(versions, "tour_id", ["price"]).checkpoint()
+    return booked.checkpoint().join(newest, "tour_id").select(
+        "tourist_id", "tour_id", "booked_at", F.col("version.src_file").alias("tour_file"),
+        plain_decimal("version.price").alias("booked_price"), plain_decimal("price").alias("current_price"),
     )
 
 
