@@ -166,6 +166,27 @@ def test_common_license_wordings(spark):
     assert [got[i] for i in range(len(wordings))] == [*wordings.values()]
 
 
+def test_license_lists_and_long_templates(spark):
+    # A made-up list of packages, and a made-up license of 6,000 words that a document quotes with small changes.
+    packages = "; ".join(f"package{i} MIT License" for i in range(50)) + ", other " + ", ".join(f"p{i} Apache License 2.0" for i in range(5))
+    license_words = [f"clause{i * i % 9973}x{i % 7}" for i in range(6000)]
+    quoted = [w for i, w in enumerate(license_words) if i % 900 != 5]
+    docs = [(1, packages), (2, "Preface. " + " ".join(quoted)), (3, " ".join(license_words[:1500]))]
+    got = {r.doc_id: r for r in licenses.scan_licenses(table(spark, docs), notices=[*licenses.NOTICES, (" ".join(license_words), "long")], slack=3).collect()}
+    assert [got[i].labels for i in (1, 2, 3)] == ["apache-2.0,mit", "long", ""]
+
+
+def test_phrases_equal_a_plain_search(spark):
+    pick = random.Random(12)
+    docs = [(i, " ".join(pick.choices(["CC", "by", "general", "Public", "license", "all", "rights", "reserved", "x"], k=pick.randint(0, 60)))) for i in range(80)]
+    got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.scan_licenses(table(spark, docs)).collect()}
+    for doc, text in docs:
+        own = plain.words(text)
+        places = [(at, label) for phrase, label in licenses.PHRASES for at in range(len(own)) if own[at : at + len(phrase.split())] == phrase.split()]
+        at = [p for p, _ in places]
+        assert got[doc] == (len(at), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in places})))
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.6495, "b": 0.3, "c": 0.0505}, {"large": 500.0} | {f"small{i}": 1.0 + i % 2 for i in range(1200)}])
 def test_long_mixes_and_many_sources_keep_exact_weights(spark, weights):
     total, length = sum(weights.values()), 9000

@@ -3,9 +3,10 @@
 Every pair of neighbouring words of a document is joined to the same pair in the
 license templates.  A match at document word ``d`` and template word ``t`` votes
 for the diagonal ``d - t``, the place where that template would begin.  Votes are
-counted per diagonal; neighbouring diagonals are merged, because an inserted or
-missing word moves the rest of a license text by one; and a span counts when its
-votes cover enough of the template within about its length.
+counted per diagonal.  A diagonal whose votes cover enough of the template is a place
+of its own, however close the next one lies.  Neighbouring diagonals without enough are
+merged, because an inserted or missing word moves the rest of a license text by one;
+such a span counts when its votes cover enough of the template within about its length.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def scan_licenses(
     ``base_labels`` and ``labels`` (phrases alone, phrases and notices), distinct,
     sorted, joined by commas; ``score``, the best share of a template found.
 
-    A notice is found when merged diagonals at most ``slack`` words apart hold at
-    least ``coverage`` of its word pairs.  Null and empty texts have no words, no
+    A notice is found where one diagonal, or merged diagonals at most ``slack`` words
+    apart, hold at least ``coverage`` of its word pairs.  Null and empty texts have no words, no
     labels and score 0.  Rows that share a doc_id, null included, are scanned each
     on its own.  Other columns are ignored.
     """
@@ -73,7 +74,7 @@ def scan_licenses(
         templates.select(
             "template", "label", "exact",
             (F.size("words") - 1).alias("n_pairs"),
-            F.posexplode(F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, 1000).alias("b"))).alias("at", "pair"),
+            F.posexplode(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))).alias("at", "pair"),
         )
         .where("pair.b IS NOT NULL")
         .select("template", "label", "exact", "n_pairs", "at", F.col("pair.a").alias("ta"), F.col("pair.b").alias("tb"),
@@ -99,9 +100,10 @@ def scan_licenses(
         F.count("at").alias("votes"), F.max("pos").alias("last")
     )
     along = W.partitionBy("row", "template").orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.lag("start").over(along) > slack)
+    complete = F.col("votes") >= coverage * F.col("n_pairs")
+    apart = F.col("exact") | F.col("complete") | F.lag("complete").over(along) | (F.col("start") - F.lag("start").over(along) > slack)
     spans = (
-        diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
+        diagonals.withColumn("complete", complete).withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(along))
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "n_pairs", "span")
         .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("last").alias("last"))
