@@ -64,6 +64,7 @@ def test_real_folder(spark, tmp_path):
     # Made-up files: two good ones, and each kind that is turned away.
     bodies = {
         "tours/a b.json": '{"id_тура": "7", "стоимость": "12.5", "услуга": "гид",\n "источник": {"x": 1}}', "tours/two.json": '{"id_тура": 1} {"id_тура": 2}', "tours/pair.json": '{"id_тура": 1}, {"id_тура": 2}',
+        "tours/tail.json": '{"id_тура": 5}] tail', "tours/closed.json": '{"id_тура": 5}]', "tours/brace.json": '{"id_тура": 5}} tail', "tours/text.json": '{"id_тура": 5} tail',
         "tours/list.json": '[{"id_тура": 1}]', "tours/price.json": '{"id_тура": 1, "стоимость": "12,5"}', "tours/float.json": '{"id_тура": 1.5}',
         "tourists/good.json": '{"id_туриста": 7, "дата_тура": "2021-02-28", "id_тура": null}', "tourists/date.json": '{"id_туриста": 8, "дата_тура": "2021-02-30"}', "other/x.json": '{"id_тура": 1}',
     }

@@ -65,8 +65,10 @@ def _key(name: str) -> Column:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Each file (src_file, collection, body, loaded_at) with its fields and the ``reason`` for rejecting it, null if accepted."""
-    # A second value behind the first would go unnoticed, so the body is read as the only member of a list.
-    parsed = files.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    # Text behind the first value would go unnoticed, so the body is read as the only member of a list and of an
+    # object; what closes one of them early breaks the other.
+    within = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.col("body"), F.lit(after)))
+    parsed = files.withColumn("_list", F.when(within('{"d":', "}").isNotNull(), within("[", "]")))
     single = F.try_variant_get("_list", "$[1]", "variant").isNull() & F.try_variant_get("_list", "$[0]", "variant").isNotNull()
     docs = parsed.withColumn("_doc", F.when(single, F.try_variant_get("_list", "$[0]", "variant")))
     tours, tourists = F.col("collection") == "tours", F.col("collection") == "tourists"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tourlake.operators import vectors as V
 from tourlake.operators.collections import current_tourists
 from tourlake.operators.relational import label_with_default
+from tourlake.operators.vector_index import build_index, search_index
 from tourlake.plans import inputs
 from tourlake.plans.collections_sql import CURRENT_TOURISTS_SQL
 from tourlake.session import scratch_path
@@ -156,3 +157,16 @@ def approx_nearest_tourists(spark: SparkSession, tables_dir: str, k: int = 4) ->
 def tourist_vector_clusters(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Segments of tourists with similar names: k-means cells of the name embeddings."""
     return V.kmeans_clusters(_vectors(spark, tables_dir), "tourist_id", k)
+
+
+def stored_vector_search(spark: SparkSession, tables_dir: str, probe_id: int = 1, k: int = 100, index_path: str | None = None) -> DataFrame:
+    """The ``k`` tourists nearest to ``probe_id``, found through a stored index: ``rank, tourist_id, distance``.
+
+    The index at ``index_path`` is built anew from the tourist vectors.  To search it
+    again without building it, call ``operators.vector_index.search_index``.
+    """
+    path = (index_path or scratch_path(spark, "vector-index")).rstrip("/")
+    if _vectors(spark, tables_dir).isEmpty():
+        return spark.createDataFrame([], "rank int, tourist_id bigint, distance double")
+    build_index(_vectors(spark, tables_dir), "tourist_id", path)
+    return search_index(spark, path, "tourist_id", probe_id, k)[0]
