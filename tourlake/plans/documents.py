@@ -23,6 +23,7 @@ from tourlake.operators.collections import (
     valid_tour_rows,
     valid_tourist_rows,
 )
+from tourlake.operators.duplicates import find_duplicates
 from tourlake.operators.ranking import global_row_number
 from tourlake.plans import inputs
 from tourlake.plans.collections_sql import (
@@ -31,7 +32,7 @@ from tourlake.plans.collections_sql import (
     CURRENT_TOURS_SQL,
     current_tourists_sql,
 )
-from tourlake.session import scratch_path
+from tourlake.session import scratch_path, stored
 from tourlake.sources.files import refuse_overwriting_inputs
 from tourlake.sources.tables import read_table
 
@@ -389,3 +390,15 @@ WHERE tour_id IS NOT NULL AND tour_date IS NOT NULL
   AND regexp_full_match(tour_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(tour_date, '%Y-%m-%d') IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def duplicate_tourists(spark: SparkSession, tables_dir: str, least: float = 0.9) -> DataFrame:
+    """Tourists who were probably entered twice, under different ids and spellings: ``tourist_id, person, probability, tourist_name``.
+
+    ``person`` is the smallest tourist_id of the same person.  Entries are compared if their names begin alike and they share
+    the trip, or its date and the review.
+    """
+    fields = ["country", "visa_info", "tour_id", "tour_date", "review"]
+    people = stored(inputs.tourists(spark, tables_dir, ["tourist_name", *fields]), "people")
+    found = find_duplicates(people, "tourist_id", "tourist_name", fields, [["tour_id", "tour_date"], ["tour_date", "review"]], least)
+    return found.join(people.select("tourist_id", "tourist_name"), "tourist_id")
