@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,17 +113,20 @@ def embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable[
     each distinct text of a batch once.
     """
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    kept = [c for c in df.columns if c != out_col]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_factory()
-        for texts in batches:
-            row, distinct = pd.factorize(texts, use_na_sentinel=False)
+        for batch in batches:
+            row, distinct = pd.factorize(batch[text_col].to_pandas(), use_na_sentinel=False)
             vectors = np.asarray(encoder(pd.Series(distinct, dtype=object)), dtype=np.float32)
             if vectors.shape != (len(distinct), dim):
                 raise ValueError(f"encoder returned shape {vectors.shape}, expected {(len(distinct), dim)}")
-            yield pd.Series(list(vectors[row]))
+            # One flat array, not an object for each vector.
+            column = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * dim), pa.array(vectors[row].ravel()))
+            yield pa.record_batch({c: batch[c] for c in kept} | {out_col: column})
 
-    return df.withColumn(out_col, encode(F.col(text_col)))
+    return df.mapInArrow(encode, T.StructType([*df.select(*kept).schema.fields, T.StructField(out_col, T.ArrayType(T.FloatType()))]))
 
 
 def kmeans_clusters(vectors: DataFrame, key: str, k: int, vector_col: str = "embedding", seed: int = 7) -> DataFrame:
