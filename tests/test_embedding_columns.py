@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.util import PythonEvalType
 
 from tourlake.operators.vectors import HashedNgramEncoder, embed
 
@@ -10,7 +11,7 @@ from tourlake.operators.vectors import HashedNgramEncoder, embed
 def test_embeddings_are_not_converted_row_by_row(spark):
     df = spark.createDataFrame([(1, "Анна", ["a", None]), (None, None, None), (3, "Анна", [])], "id long, name string, tags array<string>")
     found = embed(df, "name", "vector", lambda: HashedNgramEncoder(8), 8)
-    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    assert f"], {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}" in found._jdf.queryExecution().executedPlan().toString()
     rows = found.collect()
     assert [(r.id, r.name, r.tags) for r in rows] == [tuple(r) for r in df.collect()]
     assert rows[0].vector == rows[2].vector and rows[1].vector == [0.0] * 8

@@ -113,20 +113,18 @@ def embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable[
     each distinct text of a batch once.
     """
 
-    kept = [c for c in df.columns if c != out_col]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_factory()
-        for batch in batches:
-            row, distinct = pd.factorize(batch[text_col].to_pandas(), use_na_sentinel=False)
+        for texts in batches:
+            row, distinct = pd.factorize(texts.to_pandas(), use_na_sentinel=False)
             vectors = np.asarray(encoder(pd.Series(distinct, dtype=object)), dtype=np.float32)
             if vectors.shape != (len(distinct), dim):
                 raise ValueError(f"encoder returned shape {vectors.shape}, expected {(len(distinct), dim)}")
             # One flat array, not an object for each vector.
-            column = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * dim), pa.array(vectors[row].ravel()))
-            yield pa.record_batch({c: batch[c] for c in kept} | {out_col: column})
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * dim), pa.array(vectors[row].ravel()))
 
-    return df.mapInArrow(encode, T.StructType([*df.select(*kept).schema.fields, T.StructField(out_col, T.ArrayType(T.FloatType()))]))
+    return df.withColumn(out_col, encode(F.col(text_col)))
 
 
 def kmeans_clusters(vectors: DataFrame, key: str, k: int, vector_col: str = "embedding", seed: int = 7) -> DataFrame:
