@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
@@ -102,6 +104,21 @@ def test_quality_measures(spark):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in got if r.kept}
 
 
+def test_characters_are_counted_by_kind_for_many_texts_at_once(spark):
+    # Made up: letters, digits and marks of one to four bytes, NUL inside a word, and lines that repeat.
+    texts = ["Ünder ÉTÉ №5 — «да»! 𝔸 😀 12", None, "", "a\0b a b\n\n a b\n a b\n", "Ж\u2003ж ٣ €", "THE the The"]
+    got = quality.measure_texts(pa.array(texts))
+    kinds = [[unicodedata.category(c) for c in t or ""] for t in texts]
+    assert got["capitals"].tolist() == [k.count("Lu") for k in kinds]
+    assert got["marks"].tolist() == [sum(c[0] in "PS" for c in k) for k in kinds]
+    assert got["digits"].tolist() == [2 + 1, 0, 0, 0, 0, 0] and got["n_chars"].tolist() == [len(t or "") for t in texts]
+    assert got["common"][:, quality.COMMON.index("the")].tolist() == [0, 0, 0, 0, 0, 3]
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert [*zip(*(got[c].tolist() for c in measures))] == [plain.quality(t) for t in texts]
+    plan = quality.judge_quality(table(spark, [(1, "one text")]))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "split(" not in plan
+
+
 def test_quality_tells_prose_from_noise(spark):
     # Both made up: plain sentences, and strings of codes of the same length.
     prose = "It was late in the year and the road to the village lay under snow. The guide said that a bridge of wood is the only way over the river. "
