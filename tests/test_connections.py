@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixture_tables import SCHEMAS
+from tourlake.operators import communities
 from tourlake.operators.communities import find_communities
 from tourlake.operators.sequences import typical_sequences
 from tourlake.operators.spelling import similar_terms
@@ -80,6 +81,15 @@ def test_planted_communities_are_found(spark):
     assert len({name for name, _ in main}) == 4 and all(n >= 9 for _, n in main)
 
 
+def test_communities_pass_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+    store = communities.stored
+    monkeypatch.setattr(communities, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, purpose))
+    links = spark.createDataFrame([(f"p{i}", f"t{i % 3}", 1) for i in range(12)], "a string, b string, w int")
+    find_communities(links)
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_typical_sequences(spark):
     pick = random.Random(2)
     events = [(who, pick.randrange(6), pick.choice("ABC")) for who in range(40) for _ in range(pick.randint(1, 7))]
