@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import unicodedata
 
+from tourlake.operators import duplicates
 from tourlake.operators.duplicates import find_duplicates
 
 SCHEMA = "id long, name string, country string, tour int, day int, review string"
@@ -41,3 +42,24 @@ def test_nobody_twice(spark):
     rows = spark.createDataFrame([(i, f"Имя{i} Фамилия", "A", i, i, "r") for i in range(5)], SCHEMA)
     for people in (rows, rows.limit(1), rows.limit(0)):
         assert find_duplicates(people, "id", "name", ["country", "tour", "day", "review"], [["tour", "day"]]).collect() == []
+
+
+def test_entries_are_shuffled_once_for_both_sides_of_a_comparison(spark, monkeypatch):
+    plans = []
+    store = duplicates.stored
+
+    def watched(df, purpose):
+        if purpose == "pairs":
+            df.collect()
+            plans.append(df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return store(df, purpose)
+
+    monkeypatch.setattr(duplicates, "stored", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([(i, "Имя Фамилия", "A", i // 2, 1, "r") for i in range(6)], SCHEMA)
+        find_duplicates(rows, "id", "name", ["country", "tour", "day", "review"], [["tour", "day"]])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "ReusedExchange" in plans[0]

@@ -54,7 +54,7 @@ def find_duplicates(people: DataFrame, key: str, name: str, fields: Sequence[str
     """
     work_dir(people.sparkSession)
     plain = people.select(key, plain_name(F.col(name)).alias("_name"), *fields).where("_name IS NOT NULL")
-    plain = plain.withColumn("_entry", F.sha2(F.to_json(F.struct("_name", *fields)), 256))
+    plain = plain.withColumn("_entry", F.unhex(F.sha2(F.to_json(F.struct("_name", *fields)), 256)))
     entries = stored(plain.groupBy("_entry", "_name", *fields).agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n")), "entries")
     total = entries.agg(F.sum("_n")).first()[0] or 0
     if total < 2:
@@ -65,21 +65,24 @@ def find_duplicates(people: DataFrame, key: str, name: str, fields: Sequence[str
         entries.where(F.col(c).isNotNull()).groupBy(begins if c == "_name" else F.col(c)).agg(F.sum("_n").alias("n")).agg(F.sum(F.pow(F.col("n") / total, 2))).first()[0] or 0.0
         for c in compared
     ]
-    side = lambda s: entries.select(F.struct("_first", "_n", *compared).alias(s), begins.alias("_begins"), *[F.col(c).alias(f"_{c}") for c in fields])
-    meeting = [side("x").join(side("y"), ["_begins", *[f"_{c}" for c in block]]).where("x._first < y._first").select("x", "y") for block in blocks]
-    itself = entries.where("_n > 1").select(F.struct("_first", "_n", *compared).alias("x"), F.struct("_first", "_n", *compared).alias("y"))
-    pairs = itself
-    for met in meeting:
-        pairs = pairs.unionByName(met)
-
-    def agreement(c: str) -> Column:
-        a, b = F.col(f"x.{c}"), F.col(f"y.{c}")
-        same = (a == b) | one_edit_apart(a, b) if c == "_name" else a == b
-        return F.coalesce(same.cast("int"), F.lit(-1))
-
-    judged = stored(
-        pairs.select(F.col("x._first").alias("a"), F.col("y._first").alias("b"), F.col("x._n").alias("n"), F.array(*[agreement(c) for c in compared]).alias("pattern")).distinct(), "pairs"
+    # Both sides of a comparison hold the same columns, each once, so they are shuffled once for both.
+    side = lambda s: entries.select(*[F.col(c).alias(f"{s}{c}") for c in ("_first", *compared)], begins.alias(f"{s}_begins"))
+
+    def pattern(other: str) -> Column:
+        def agreement(c: str) -> Column:
+            a, b = F.col(f"x{c}"), F.col(f"{other}{c}")
+            return F.coalesce(((a == b) | one_edit_apart(a, b) if c == "_name" else a == b).cast("int"), F.lit(-1))
+
+        return F.array(*map(agreement, compared)).alias("pattern")
+
+    # How many entries are the same counts only for those compared with themselves.
+    pairs = entries.where("_n > 1").select("_n", *[F.col(c).alias(f"x{c}") for c in ("_first", *compared)]).select(
+        F.col("x_first").alias("a"), F.col("x_first").alias("b"), F.col("_n").alias("n"), pattern("x")
     )
+    for block in blocks:
+        met = side("x").join(side("y"), [F.col(f"x{c}") == F.col(f"y{c}") for c in ("_begins", *block)]).where("x_first < y_first")
+        pairs = pairs.unionByName(met.select(F.col("x_first").alias("a"), F.col("y_first").alias("b"), F.lit(1).cast("long").alias("n"), pattern("y")))
+    judged = stored(pairs.distinct(), "pairs")
     # At most three outcomes for each field, so few patterns.
     found = judged.groupBy("pattern").agg(F.sum(F.when(F.col("a") == F.col("b"), F.col("n") - 1).otherwise(1)).alias("n")).orderBy("pattern").collect()
     if not found:
