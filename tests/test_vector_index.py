@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tourlake.operators.vector_index import build_index, search_index
+from tourlake.operators.vector_index import build_index, sampled_vectors, search_index
 
 
 def made_up_vectors(seed: int, n: int) -> np.ndarray:
@@ -44,3 +44,12 @@ def test_searches_find_most_of_the_nearest_vectors_and_read_few(spark, tmp_path)
 def test_no_vectors(spark, tmp_path):
     with pytest.raises(ValueError, match="no vectors"):
         build_index(table(spark, made_up_vectors(1, 10)).limit(0), "id", str(tmp_path / "index"))
+
+
+def test_vectors_to_fit_are_chosen_by_key_alone(spark):
+    vectors = table(spark, made_up_vectors(2, 50))
+    found = sampled_vectors(vectors.union(vectors), "id", 20)
+    merged = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "TakeOrderedAndProject" in line]
+    assert merged and not any("embedding" in line for line in merged)
+    first = [r.id for r in vectors.selectExpr("id", "xxhash64(id) AS h").orderBy("h").limit(20).collect()]
+    assert [r.id for r in found.orderBy("place").collect()] == first

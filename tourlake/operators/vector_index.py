@@ -49,6 +49,17 @@ def _fit(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def sampled_vectors(vectors: DataFrame, key: str, n: int) -> DataFrame:
+    """``place, key, embedding`` of up to ``n`` keys, always the same ones.
+
+    They are chosen by their keys alone: every task offers as many as are wanted, and
+    whole vectors would pile up where these meet.  A repeated key gives one vector.
+    """
+    place = F.xxhash64(key)
+    chosen = vectors.select(key).distinct().orderBy(place, key).limit(n)
+    return vectors.join(F.broadcast(chosen), key, "left_semi").groupBy(place.alias("place"), key).agg(F.min("embedding").alias("embedding"))
+
+
 def build_index(vectors: DataFrame, key: str, path: str) -> None:
     """Index all ``vectors`` (key, embedding, none null and all of one length) at ``path``, replacing an older index.
 
@@ -57,7 +68,7 @@ def build_index(vectors: DataFrame, key: str, path: str) -> None:
     """
     spark = vectors.sparkSession
     refuse_overwriting_inputs(vectors, path)
-    sampled = vectors.orderBy(F.xxhash64(key), key).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
+    sampled = sampled_vectors(vectors, key, SAMPLE).toArrow().sort_by([("place", "ascending"), (key, "ascending")])["embedding"].combine_chunks()
     if not len(sampled):
         raise ValueError("no vectors to index")
     sample = sampled.flatten().to_numpy().reshape(len(sampled), -1).astype(np.float64)
