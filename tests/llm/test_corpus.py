@@ -6,7 +6,6 @@ import random
 import unicodedata
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from tests.llm import plain
@@ -107,16 +106,18 @@ def test_quality_measures(spark):
 def test_characters_are_counted_by_kind_for_many_texts_at_once(spark):
     # Made up: letters, digits and marks of one to four bytes, NUL inside a word, and lines that repeat.
     texts = ["Ünder ÉTÉ №5 — «да»! 𝔸 😀 12", None, "", "a\0b a b\n\n a b\n a b\n", "Ж\u2003ж ٣ €", "THE the The"]
-    got = quality.measure_texts(pa.array(texts))
+    rows = quality.measure_texts(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("row.doc_id").collect()
+    got = {c: [r[c] for r in rows] for c in rows[0].asDict()}
     kinds = [[unicodedata.category(c) for c in t or ""] for t in texts]
-    assert got["capitals"].tolist() == [k.count("Lu") for k in kinds]
-    assert got["marks"].tolist() == [sum(c[0] in "PS" for c in k) for k in kinds]
-    assert got["digits"].tolist() == [2 + 1, 0, 0, 0, 0, 0] and got["n_chars"].tolist() == [len(t or "") for t in texts]
-    assert got["common"][:, quality.COMMON.index("the")].tolist() == [0, 0, 0, 0, 0, 3]
+    assert got["capitals"] == [k.count("Lu") for k in kinds]
+    assert got["marks"] == [sum(c[0] in "PS" for c in k) for k in kinds]
+    assert got["digits"] == [2 + 1, 0, 0, 0, 0, 0] and got["n_chars"] == [len(t or "") for t in texts]
+    assert [c[quality.COMMON.index("the")] for c in got["common"]] == [0, 0, 0, 0, 0, 3]
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    assert [*zip(*(got[c].tolist() for c in measures))] == [plain.quality(t) for t in texts]
+    assert [*zip(*(got[c] for c in measures))] == [plain.quality(t) for t in texts]
     plan = quality.judge_quality(table(spark, [(1, "one text")]))._jdf.queryExecution().executedPlan().toString()
-    assert "MapInArrow" in plan and "split(" not in plan
+    # Column functions alone: no task starts Python.
+    assert "split(" in plan and "MapInArrow" not in plan and "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_quality_tells_prose_from_noise(spark):

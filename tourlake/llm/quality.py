@@ -10,19 +10,10 @@ Plain rules on length and repetition come first.
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-from collections.abc import Iterator
-from functools import cache
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tourlake.llm.tokens import VISIBLE, Words, find_words, hash_words, small_batches, text_bytes
-from tourlake.llm.words import let, read_rows
+from tourlake.llm.words import SPACES, let, read_rows, split_words
 
 #: Shares of running prose: lower-case and caseless letters, capitals, digits, punctuation and symbols, white space.
 CHARACTER_SHARES = [0.79, 0.025, 0.005, 0.03, 0.15]
@@ -35,25 +26,8 @@ WORD_SHARES = {
     "es": {"de": 0.06, "la": 0.038, "que": 0.03, "el": 0.028, "en": 0.026, "y": 0.025, "a": 0.02, "los": 0.016, "del": 0.012, "se": 0.012},
 }
 
-#: Each byte as it is; NUL, which also is part of words, becomes a byte that UTF-8 never uses.
-EVERY = np.arange(256, dtype=np.uint8)
-EVERY[0] = 255
-#: The same with 0 for ASCII white space, which separates words.
-CASED = np.where(np.isin(np.arange(256), [32, *range(9, 14)]), 0, EVERY).astype(np.uint8)
-SYMBOLS = np.isin(np.arange(256), [*b"#*$%&|<>"])
-
-
-def _common_words() -> tuple[list[str], np.ndarray]:
-    """All function words in the order of their hashes."""
-    listed = sorted({w for shares in WORD_SHARES.values() for w in shares})
-    hashes = hash_words(find_words(pa.array(listed), VISIBLE))
-    order = np.argsort(hashes)
-    return [listed[i] for i in order], hashes[order]
-
-
-COMMON, COMMON_HASHES = _common_words()
-#: What is counted in each text, in the order of the columns.
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chars", "capitals", "digits", "marks"]
+#: All function words, in the order in which they are counted.
+COMMON = sorted({w for shares in WORD_SHARES.values() for w in shares})
 
 
 def divergence(shares: Column, reference: Column) -> Column:
@@ -63,85 +37,53 @@ def divergence(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda total, x: total + x)))
 
 
-def _spread(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """``hashes`` made different from text to text, so that only equal ones within a text meet."""
-    return hashes ^ (text.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-
-
-def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How many words of each text lie in a window of three words that occurs twice or more in it."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    start = np.flatnonzero(text[2:] == text[:-2])
-    windows = hashes[start] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[start + 1] * np.uint64(0x165667B19E3779F9) + hashes[start + 2] * np.uint64(0x27D4EB2F165667C5)
-    windows = _spread(windows, text[start])
-    order = np.argsort(windows)
-    same = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
-    repeated = start[np.concatenate([order[same], order[same + 1]])]
-    covered = np.zeros(len(hashes), bool)
-    for step in range(3):
-        covered[repeated + step] = True
-    return np.bincount(text[covered], minlength=len(first) - 1)
-
-
-def _repeated_lines(raw: np.ndarray, offsets: np.ndarray, visible: np.ndarray) -> np.ndarray:
-    """How many lines of each text hold a word and equal an earlier line."""
-    cut = np.flatnonzero(raw == 10)
-    # A text begins where a line does, and so does whatever follows a newline.
-    start = np.sort(np.concatenate([offsets[:-1], cut + 1]))
-    end = np.sort(np.concatenate([offsets[1:], cut]))
-    seen = np.concatenate([[0], np.cumsum(visible)])
-    told = seen[end] > seen[start]
-    start, end = start[told], end[told]
-    text = np.searchsorted(offsets, start, "right") - 1
-    lines = _spread(hash_words(Words(EVERY[raw], start, end, offsets)), text)
-    order = np.argsort(lines)
-    same = lines[order[1:]] == lines[order[:-1]]
-    return np.bincount(text[order[1:][same]], minlength=len(offsets) - 1)
-
-
-@cache
-def _letter_kinds() -> np.ndarray:
-    """For each character 1 for capitals, 2 for punctuation and symbols, otherwise 0."""
-    kinds = (unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1))
-    return np.fromiter((1 if k == "Lu" else 2 if k[0] in "PS" else 0 for k in kinds), np.uint8, sys.maxunicode + 1)
-
-
-def _characters(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each character begins in UTF-8 bytes, and its kind."""
-    begins = np.flatnonzero(raw & 0xC0 != 0x80)
-    code = raw[begins].astype(np.int32)
-    wide = np.flatnonzero(code >= 0x80)
-    at, lead = begins[wide], code[wide]
-    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
-    value = lead & (0x7F >> size)
-    for step in range(1, 4):
-        more = size > step
-        value[more] = value[more] << 6 | raw[np.minimum(at[more] + step, len(raw) - 1)] & 0x3F
-    # Damaged texts may spell numbers that no character has.
-    code[wide] = np.minimum(value, sys.maxunicode)
-    return begins, _letter_kinds()[code]
-
-
-def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The counts of every text that the rules rest on; ``common`` has a column for each of ``COMMON``."""
-    raw, offsets = text_bytes(texts)
-    words = find_words(texts, CASED)
-    hashes, counts = hash_words(words), np.diff(words.first)
-    visible = words.data != 0
-    sums = lambda marked: np.diff(np.concatenate([[0], np.cumsum(marked)])[offsets])
-    begins, kind = _characters(raw)
-    per_text = lambda at: np.diff(np.searchsorted(at, offsets))
-    lowered = hash_words(words._replace(data=VISIBLE[raw]))
-    place = np.minimum(np.searchsorted(COMMON_HASHES, lowered), len(COMMON) - 1)
-    known = np.flatnonzero(COMMON_HASHES[place] == lowered)
-    text = np.searchsorted(words.first, known, "right") - 1
-    common = np.bincount(text * len(COMMON) + place[known], minlength=len(counts) * len(COMMON)).reshape(-1, len(COMMON))
-    return {
-        "n_words": counts, "word_chars": per_text(begins[visible[begins]]), "n_symbols": sums(SYMBOLS[raw]),
-        "n_dup_lines": _repeated_lines(raw, offsets, visible), "n_repeat_words": _repeated_words(hashes, words.first),
-        "n_chars": per_text(begins), "capitals": per_text(begins[kind == 1]), "digits": sums((raw >= 48) & (raw <= 57)), "marks": per_text(begins[kind == 2]),
-        "common": common,
-    }
+def repeated_words(words: Column) -> Column:
+    """How many words lie in a window of three words that occurs twice or more."""
+
+    def covered(entries: Column) -> Column:
+        same = lambda e, other: F.coalesce(other["hash"] == e["hash"], F.lit(False))
+        starts = F.transform(entries, lambda e, i: F.when(same(e, F.get(entries, i - 1)) | same(e, F.get(entries, i + 1)), e["at"]))
+        # Windows overlap: each repeated one adds the words up to the next repeated start, three at most.
+        return let(
+            F.array_sort(F.array_compact(starts)),
+            lambda s: F.aggregate(
+                F.transform(s, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(s, i + 1) - x, F.lit(3)))), F.lit(0), lambda total, x: total + x
+            ),
+        )
+
+    windows = let(
+        words,
+        lambda w: F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))),
+    )
+    return let(
+        windows,
+        lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(
+            let(F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at")))), covered)
+        ),
+    )
+
+
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row`` with the counts of its text that the rules rest on.
+
+    ``common`` holds how often each word of ``COMMON`` occurs.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
+    # Most words are longer than any function word and needn't be lower-cased.
+    short = F.filter("words", lambda w: F.length(w) <= max(map(len, COMMON)))
+    found = F.filter(F.transform(short, lambda w: F.lower(w)), lambda w: w.isin(COMMON))
+    return docs.select(F.struct(*docs.columns).alias("row"), "text", split_words(F.col("text"), SPACES).alias("words")).select(
+        "row",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        count(r"[#*$%&|<>]").alias("n_symbols"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        F.length(text).alias("n_chars"), count(r"\p{Lu}").alias("capitals"), count("[0-9]").alias("digits"), count(r"[\p{P}\p{S}]").alias("marks"),
+        let(found, lambda c: F.array(*[F.size(c) - F.size(F.array_remove(c, w)) for w in COMMON])).alias("common"),
+    )
 
 
 def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
@@ -177,16 +119,7 @@ def measured_quality(
     languages without a reference, told by the column ``lang``, if there is one, and by
     the script.
     """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = measure_texts(batch["text"])
-            common = pa.FixedSizeListArray.from_arrays(pa.array(found["common"].ravel(), pa.int32()), len(COMMON)).cast(pa.list_(pa.int32()))
-            counts = pa.StructArray.from_arrays([*(pa.array(found[c], pa.int64()) for c in COUNTS), common], [*COUNTS, "common"])
-            yield pa.record_batch([*batch.columns, counts], [*batch.schema.names, "_counts"])
-
-    counted = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]).add("common", T.ArrayType(T.IntegerType()))
-    measured = docs.mapInArrow(measure, T.StructType([*docs.schema.fields, T.StructField("_counts", counted)])).select(F.struct(*docs.columns).alias("row"), "_counts.*")
+    measured = measure_texts(docs)
     total = F.greatest(F.col("n_chars"), F.lit(1))
     letters = F.col("word_chars") - F.col("capitals") - F.col("digits") - F.col("marks")
     classes = F.array(*[x / total for x in (letters, F.col("capitals"), F.col("digits"), F.col("marks"), F.col("n_chars") - F.col("word_chars"))])
