@@ -215,3 +215,23 @@ def test_approx_neighbours_keep_their_recall_on_many_distinct_vectors(spark):
         distance[i] = np.inf
         hits += len(found[i] & set(np.argsort(distance)[:4].tolist()))
     assert hits / (500 * 4) >= 0.9
+
+
+def test_batches_measure_like_the_expression(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(20).astype(np.float32).tolist()) for i in range(50)]
+    # The last has the probe's own vector.
+    df = spark.createDataFrame([*rows, (50, rows[1][1])], "tourist_id bigint, embedding array<float>")
+    for probe in (1, 99):
+        got, expected = V.nearest_in_batches(df, "tourist_id", probe, 9).collect(), V.nearest_to_probe(df, "tourist_id", probe, 9).collect()
+        assert [(r.rank, r.tourist_id) for r in got] == [(r.rank, r.tourist_id) for r in expected]
+        assert [r.distance for r in got] == pytest.approx([r.distance for r in expected], abs=1e-12) if probe == 1 else all(r.distance is None for r in got)
+
+
+def test_new_vector_tables_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "scratch_path", lambda *_: str(tmp_path / "staged"))
+    df = spark.createDataFrame([(1, [1.0, 2.0])], "tourist_id bigint, embedding array<float>")
+    assert vectors.store_vectors(df, str(tmp_path / "new" / "v")).count() == 1
+    assert not (tmp_path / "staged").exists()
+    # An old table is replaced.
+    assert [r.tourist_id for r in vectors.store_vectors(df.withColumn("tourist_id", F.lit(5)), str(tmp_path / "new" / "v")).collect()] == [5]

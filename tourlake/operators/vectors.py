@@ -39,6 +39,28 @@ def nearest_to_probe(vectors: DataFrame, key: str, probe_id, k: int = 4, vector_
     return top_k(distances, [F.asc_nulls_last("distance"), F.asc(key)], k)
 
 
+def nearest_in_batches(vectors: DataFrame, key: str, probe_id, k: int = 4, vector_col: str = "embedding") -> DataFrame:
+    """``nearest_to_probe`` for large tables whose vectors have passed ``check_vectors``.
+
+    NumPy measures a batch of vectors at once, several times faster than an expression for each element.
+    """
+    probe = vectors.where(F.col(key) == F.lit(probe_id)).select(vector_col).first()
+    if probe is None:
+        return nearest_to_probe(vectors, key, probe_id, k, vector_col)
+    goal = np.array(probe[0], np.float64)
+
+    @F.arrow_udf("double")
+    def distance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            total = np.zeros(len(batch))
+            # Summed in the order of the elements, as the expression does.
+            for own, wanted in zip(batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(goal)).T.astype(np.float64, order="C"), goal):
+                total += (own - wanted) ** 2
+            yield pa.array(np.sqrt(total))
+
+    return top_k(vectors.select(key, distance(F.col(vector_col)).alias("distance")), [F.asc_nulls_last("distance"), F.asc(key)], k)
+
+
 def check_vectors(vectors: DataFrame, key: str, vector_col: str = "embedding") -> int:
     """Validate a vector table before it is stored; returns the common length.
 

@@ -74,6 +74,16 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     fs.delete(stage_path, True)
 
 
+def move_to_new(spark: SparkSession, staged: str, path: str) -> bool:
+    """Rename folder ``staged`` to ``path`` if nothing is there yet and both lie in one file system; says whether it did."""
+    source, fs = _hadoop_path(spark, staged)
+    target, target_fs = _hadoop_path(spark, path)
+    if fs.getUri() != target_fs.getUri() or fs.exists(target):
+        return False
+    fs.mkdirs(target.getParent())
+    return fs.rename(source, target)
+
+
 def refuse_overwriting_inputs(df: DataFrame, target: str) -> None:
     """Fail before writing ``df`` to ``target`` when ``df`` reads from ``target``.
 
