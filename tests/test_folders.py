@@ -76,3 +76,23 @@ def test_real_folder(spark, tmp_path):
         ("tourists", 7, "good.json", None, None, datetime.date(2021, 2, 28)), ("tours", 7, "a b.json", 12.5, ["гид"], None)
     ]
     assert spark.read.parquet(str(tmp_path / "out" / "rejected_files.parquet")).count() == len(bodies) - 2
+
+
+def test_each_file_is_parsed_once(spark, tmp_path, monkeypatch):
+    kept, stored = [], folders.stored
+    monkeypatch.setattr(folders, "stored", lambda df, purpose: kept.append((df, stored(df, purpose))) or kept[-1][1])
+    # Made-up files: an older and a newer one of a key, a copy, one without a key, one without text and one of no collection.
+    day = datetime.datetime(2024, 1, 1)
+    rows = [
+        ("a", "tours", '{"id_тура": 1, "название": "старый"}', day), ("b", "tours", '{"id_тура": 1, "название": null}', day + datetime.timedelta(1)),
+        ("b", "tours", '{"id_тура": 1, "название": null}', day + datetime.timedelta(1)), ("c", "tourists", "{}", day), ("d", "tours", None, day), ("e", None, '{"id_тура": 1}', day),
+    ]
+    files = spark.createDataFrame(rows, "src_file string, collection string, body string, loaded_at timestamp")
+    got = folders.store_documents(files, str(tmp_path)).collect()
+    assert [(r.collection, r.doc_id, r.src_file, r.name) for r in got] == [("tours", 1, "b", None)]
+    rejected = spark.read.parquet(str(tmp_path / "rejected_files.parquet")).collect()
+    assert sorted((r.src_file, r.reason, r.body) for r in rejected) == [("c", "no readable key", "{}"), ("d", "not one JSON object", None), ("e", "unknown collection", '{"id_тура": 1}')]
+    # Two readings settle whether a file is one document; nothing repeats them, and accepted texts aren't kept.
+    (parsed, read), = kept
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("parse_json") <= 2
+    assert read.where("reason IS NULL AND body IS NOT NULL").count() == 0

Parse each file once when loading document folders (load_document_folder)

Symptom: loading JSON files takes far more CPU time than reading them should.
Evidence: the rejected files and the two collections were each filtered by the reason for rejection. Spark moves that filter below the parsing, which repeated the parsing 144 times in its condition. These three steps took nearly all of the time.
Fix: the parsed files are stored once, with the text of rejected files only, and the three tables are written from there.
Effect: at 1 GB of input CPU 1446 -> 389 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 61 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7619 -> 816 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.01 GB, longest task 207 -> 33 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1576 -> 352 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 68 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tourlake.functions.validity import ISO_DATE_TEXT, PLAIN_DECIMAL_TEXT, iso_date
 from tourlake.operators.collections import latest_per_key
-from tourlake.session import scratch_path
+from tourlake.session import scratch_path, stored
 from tourlake.sources.files import refuse_overwriting_inputs
 from tourlake.sources.tables import create_collection, read_table
 
@@ -107,15 +107,17 @@ def store_documents(files: DataFrame, out_dir: str) -> DataFrame:
     spark, paths = files.sparkSession, {name: f"{out_dir.rstrip('/')}/{name}.parquet" for name in ("tours", "tourists", "rejected_files")}
     for path in paths.values():
         refuse_overwriting_inputs(files, path)
-    parsed = parse_documents(files)
+    # Kept once parsed: a filter on the reason would be moved below the parsing and repeat it for every field.
+    # Only rejected files need their text again.
+    parsed = stored(parse_documents(files).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))), "parsed-documents")
     parsed.where("reason IS NOT NULL").select("src_file", "collection", "reason", "body", "loaded_at").write.mode("overwrite").parquet(paths["rejected_files"])
-    stored = []
+    collections = []
     for name in ("tours", "tourists"):
         create_collection(spark, paths[name], STORED)
         accepted = parsed.where(F.col("reason").isNull() & (F.col("collection") == name))
         latest_per_key(accepted, "doc_id", ["loaded_at", *STORED.names]).select(*STORED.names).write.mode("overwrite").parquet(paths[name])
-        stored.append(spark.read.schema(STORED).parquet(paths[name]))
-    return stored[0].unionByName(stored[1])
+        collections.append(spark.read.schema(STORED).parquet(paths[name]))
+    return collections[0].unionByName(collections[1])
 
 
 def load_document_folder(spark: SparkSession, tables_dir: str, folder: str | None = None, out_dir: str | None = None) -> DataFrame:
